@@ -22,7 +22,7 @@ def is_missing_date_text(text: Column) -> Column:
 def date_from_prefix(text: Column) -> Column:
     """The calendar date in the first ten characters, else null."""
     head = F.substring(text, 1, 10)
-    return F.when(head.rlike(DATE_TEXT), F.try_to_date(head, F.lit("yyyy-M-d")))
+    return F.when(head.rlike(DATE_TEXT), F.try_to_date(head, "yyyy-M-d"))
 
 
 def bad_date_text(text: Column) -> Column:
