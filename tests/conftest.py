@@ -72,6 +72,11 @@ def duck001(sf001):
     return duck_for(sf001)
 
 
+@pytest.fixture(scope="session")
+def duck_sf0001(sf0001):
+    return duck_for(sf0001)
+
+
 def _norm(value):
     if value is None:
         return None
