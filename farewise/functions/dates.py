@@ -20,9 +20,15 @@ def is_missing_date_text(text: Column) -> Column:
 
 
 def date_from_prefix(text: Column) -> Column:
-    """The calendar date in the first ten characters, else null."""
+    """The calendar date (``DATE_TEXT``) in the first ten characters, else null.
+
+    Digits and exactly two dashes, the first after a 4-digit year, then Spark's
+    own date cast (which refuses impossible dates): the same rule as the
+    pattern without a regular expression per row.
+    """
     head = F.substring(text, 1, 10)
-    return F.when(head.rlike(DATE_TEXT), F.try_to_date(head, "yyyy-M-d"))
+    shape = (F.translate(head, "0123456789", "") == "--") & (F.instr(head, "-") == 5)
+    return F.when(shape, head.try_cast("date"))
 
 
 def bad_date_text(text: Column) -> Column:

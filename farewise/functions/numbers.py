@@ -29,16 +29,19 @@ def is_number_text(text: Column) -> Column:
     return text.rlike(NUMBER_TEXT)
 
 
+def _without_underscores(text: Column) -> Column:
+    # Spark's numeric casts trim surrounding blanks themselves.
+    return F.when(text.contains("_"), F.replace(text, F.lit("_"), F.lit(""))).otherwise(text)
+
+
 def number_text_to_double(text: Column) -> Column:
     """Double value of a decimal literal, null for anything else."""
-    cleaned = F.regexp_replace(text, r"[\s_]", "")
-    return F.when(is_number_text(text), cleaned.try_cast("double"))
+    return F.when(is_number_text(text), _without_underscores(text).try_cast("double"))
 
 
 def number_text_to_decimal(text: Column) -> Column:
     """Exact decimal value of a decimal literal (18 fraction digits)."""
-    cleaned = F.regexp_replace(text, r"[\s_]", "")
-    return F.when(is_number_text(text), cleaned.try_cast("decimal(38,18)"))
+    return F.when(is_number_text(text), _without_underscores(text).try_cast("decimal(38,18)"))
 
 
 def valid_price_text(text: Column) -> Column:

@@ -1,14 +1,14 @@
 """Validation and normalisation of landed flat offer records.
 
-Every rule is a native column expression evaluated in one narrow projection,
-so the scan, the checks and the normalisation fuse into one codegen stage.
+Every rule is a native column expression evaluated in narrow projections, so
+the checks and the normalisation fuse into one codegen stage.
 Each record gets a ``status``: the first rule it fails (``bad_price``,
 ``no_destination``, ``rejected``) or ``accepted``; rejected records also get
 the first storage check they would fail (``reason``).
 
 Records are re-delivered as exact copies under the same ``record_id``; they
-are collapsed with a partial (map-side) aggregation keyed on ``record_id``
-after the narrow filter, so only surviving rows are shuffled.
+are collapsed by one aggregation over all columns (map-side combining) before
+the checks, which then run at the shuffle's parallelism.
 """
 
 from __future__ import annotations
@@ -68,12 +68,16 @@ def _reject_reason() -> Column:
     for name, width in WIDTH_LIMITS:
         check = F.coalesce(F.length(F.col(name)) > width, F.lit(False))
         too_long = check if too_long is None else (too_long | check)
-    bad_date = (dates.bad_date_text(F.col("_raw_depart_date"))
-                | dates.bad_date_text(F.col("_raw_arrive_date")))
+    # Dates were parsed once in the typed projection; a present text that
+    # gave no date is a bad one.
+    bad_date = ((~dates.is_missing_date_text(F.col("_raw_depart_date"))
+                 & F.col("depart_date").isNull())
+                | (~dates.is_missing_date_text(F.col("_raw_arrive_date"))
+                   & F.col("arrive_date").isNull()))
     bad_time = (dates.bad_time_text(F.col("depart_time"))
                 | dates.bad_time_text(F.col("arrive_time")))
     raw_cd, raw_ct = F.col("_raw_collected_date"), F.col("_raw_collected_time")
-    bad_collected = ((~dates.is_blank_or_null(raw_cd) & dates.date_from_prefix(raw_cd).isNull())
+    bad_collected = ((~dates.is_blank_or_null(raw_cd) & F.col("collected_date").isNull())
                      | dates.bad_time_text(raw_ct))
     return (F.when(F.col("origin").isNull(), F.lit("origin_null"))
             .when(too_long, F.lit("too_long"))
@@ -83,10 +87,19 @@ def _reject_reason() -> Column:
 
 
 def classify_records(records: DataFrame) -> DataFrame:
-    """Normalised, typed records with ``status`` and ``reason`` (narrow, no shuffle)."""
-    price_text = F.col("price")
+    """Normalised, typed records with ``status`` and ``reason`` (narrow, no shuffle).
+
+    The price text is parsed once (its double and exact decimal values) in a
+    first projection that the later ones reuse.
+    """
     landed = F.col("landed_at")
-    typed = records.select(
+    parsed = records.select(
+        "*",
+        numbers.number_text_to_double(F.col("price")).alias("_price_dbl"),
+        numbers.number_text_to_decimal(F.col("price")).alias("_price_dec"))
+    price_dbl, price_dec = F.col("_price_dbl"), F.col("_price_dec")
+    extra = [c for c in ("_copies",) if c in records.columns]
+    typed = parsed.select(
         "record_id", "run_id", "landed_at", "offer_key",
         _code("origin").alias("origin"),
         _code("destination").alias("destination"),
@@ -98,8 +111,8 @@ def classify_records(records: DataFrame) -> DataFrame:
         _date_or_null("arrive_date").alias("arrive_date"),
         "depart_time", "arrive_time",
         numbers.count_from_text(F.col("duration_min")).alias("duration_min"),
-        numbers.price_from_text(price_text).alias("price"),
-        numbers.local_from_price_text(price_text).alias("price_local"),
+        F.round(price_dec, 2).try_cast("decimal(10,2)").alias("price"),
+        F.round(price_dec * F.lit(numbers.LOCAL_PER_BASE), 0).try_cast("int").alias("price_local"),
         "currency",
         *[_text(c).alias(c) for c in ("carrier", "cabin")],
         numbers.count_from_text(F.col("stops")).alias("stops"),
@@ -113,8 +126,10 @@ def classify_records(records: DataFrame) -> DataFrame:
                F.date_format(landed, "HH:mm:ss"))
         .otherwise(F.col("collected_time")).alias("collected_time"),
         "source",
-        numbers.valid_price_text(price_text).alias("_price_ok"),
+        F.coalesce((price_dbl > 0) & (price_dbl <= numbers.MAX_PRICE), F.lit(False))
+        .alias("_price_ok"),
         (F.col("destination").isNotNull() & (F.col("destination") != "")).alias("_dest_ok"),
+        *extra,
     )
     reason = _reject_reason()
     status = (F.when(~F.col("_price_ok"), F.lit(STATUS_BAD_PRICE))
@@ -133,40 +148,47 @@ def collapse_copies(df: DataFrame) -> DataFrame:
     return df.dropDuplicates(["record_id"])
 
 
+def distinct_records(records: DataFrame) -> DataFrame:
+    """Landed records with exact copies collapsed and counted in ``_copies``.
+
+    Copies are whole-row repeats, so grouping by every column is exact. Rows
+    are hash-partitioned on record_id (copies meet in one task; ids are
+    near-unique, so no skew) and collapsed after that single shuffle: with
+    about one row in a hundred a copy, a map-side combine would cost more
+    than it saves. The per-row checks then run at the shuffle's parallelism.
+    """
+    return (records.repartition(F.col("record_id"))
+            .groupBy(*records.columns).agg(F.count(F.lit(1)).alias("_copies")))
+
+
 def accepted_offers(records: DataFrame, keep_origin_city: bool = False) -> DataFrame:
     """Cleaned offers, one per accepted record, in the storage stage's shape."""
     cols = CLEAN_COLUMNS + (["origin_city"] if keep_origin_city else [])
-    accepted = classify_records(records).filter(F.col("status") == STATUS_ACCEPTED)
-    return collapse_copies(accepted.select(*cols))
+    classified = classify_records(distinct_records(records))
+    return classified.filter(F.col("status") == STATUS_ACCEPTED).select(*cols)
 
 
 def rejected_records(records: DataFrame) -> DataFrame:
     """Records that pass price and destination rules but fail a storage check."""
-    rejected = classify_records(records).filter(F.col("status") == STATUS_REJECTED)
-    return collapse_copies(rejected.select("record_id", "run_id", "reason", "destination",
-                                           "price"))
+    classified = classify_records(distinct_records(records))
+    return classified.filter(F.col("status") == STATUS_REJECTED).select(
+        "record_id", "run_id", "reason", "destination", "price")
 
 
 def clean_funnel(records: DataFrame) -> DataFrame:
     """Per run: landed, duplicate copies, and removals per rule.
 
-    A first aggregation keyed on (run, record, status) collapses copies with
-    map-side combining; the second is one row per run.
+    Copies are collapsed (and counted) in one aggregation before the checks;
+    the second aggregation is one row per run.
     """
-    per_record = (classify_records(records.select(
-        "record_id", "run_id", "landed_at", "offer_key", "origin", "destination", "origin_city",
-        "city", "country", "continent", "depart_date", "arrive_date", "depart_time",
-        "arrive_time", "duration_min", "price", "currency", "carrier", "cabin", "stops",
-        "stopovers", "trip_type", "collected_date", "collected_time", "source",
-        "price_local"))
-        .groupBy("run_id", "record_id", "status").agg(F.count(F.lit(1)).alias("copies")))
+    classified = classify_records(distinct_records(records))
 
     def count_status(name: str) -> Column:
         return F.count(F.when(F.col("status") == name, F.lit(1))).cast("bigint").alias(name)
 
-    return per_record.groupBy("run_id").agg(
+    return classified.groupBy("run_id").agg(
         F.count(F.lit(1)).cast("bigint").alias("landed"),
-        (F.sum("copies") - F.count(F.lit(1))).cast("bigint").alias("duplicates"),
+        (F.sum("_copies") - F.count(F.lit(1))).cast("bigint").alias("duplicates"),
         count_status(STATUS_BAD_PRICE),
         count_status(STATUS_NO_DESTINATION),
         count_status(STATUS_REJECTED),

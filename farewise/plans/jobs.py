@@ -93,13 +93,13 @@ def collection_refresh(spark: SparkSession, folder: str, run_id: str | None = No
     versions.commit_version(log.unionByName(opened), f"{work}/run_log")
 
     landed = _landed_records(spark, folder, run_id)
-    classified = cleaning.classify_records(landed).checkpoint(eager=True)
-    cleaned = cleaning.collapse_copies(
-        classified.filter(F.col("status") == cleaning.STATUS_ACCEPTED)
-        .select(*cleaning.CLEAN_COLUMNS, "origin_city"))
-    store.write_side_table(cleaning.collapse_copies(
+    classified = cleaning.classify_records(cleaning.distinct_records(landed)).checkpoint(
+        eager=True)
+    cleaned = (classified.filter(F.col("status") == cleaning.STATUS_ACCEPTED)
+               .select(*cleaning.CLEAN_COLUMNS, "origin_city"))
+    store.write_side_table(
         classified.filter(F.col("status") != cleaning.STATUS_ACCEPTED)
-        .select("record_id", "run_id", "status", "reason", "destination", "price")),
+        .select("record_id", "run_id", "status", "reason", "destination", "price"),
         f"{work}/rejected")
     table = upsert.upsert_offers(stored_offers(spark, folder), cleaned)
     table_path = versions.commit_version(table, f"{work}/stored_offers")

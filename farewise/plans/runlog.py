@@ -98,6 +98,7 @@ def run_reconciliation_query(spark: SparkSession, folder: str) -> DataFrame:
     tagged = responses.tagged_responses(search_responses(spark, folder),
                                         quote_responses(spark, folder))
     tagged = tagged.withColumn("reason", responses.body_problem(F.col("body"))).drop("body")
-    classified = cleaning.classify_records(offer_records(spark, folder))
+    classified = cleaning.classify_records(
+        cleaning.distinct_records(offer_records(spark, folder)))
     return runs.run_reconciliation(run_log(spark, folder), crawl_output(spark, folder), tagged,
                                    classified)
