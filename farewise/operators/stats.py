@@ -17,6 +17,10 @@ from farewise.operators.ordering import asc, desc, rank_small, top_k
 
 #: Relative standard deviation for approximate distinct counts (HyperLogLog++).
 APPROX_RSD = 0.01
+#: Counts below this must be exact; estimates under ``RECOUNT_BELOW`` (about
+#: ten standard errors above it) are recounted exactly.
+EXACT_BELOW = 1000
+RECOUNT_BELOW = int(EXACT_BELOW * (1 + 10 * APPROX_RSD))
 
 
 def _positive_price():
@@ -48,15 +52,35 @@ def kpi_cards(offers: DataFrame) -> DataFrame:
 
 
 def approx_stats_overview(offers: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
-    """Headline figures with HyperLogLog++ distinct counts (no Expand, no shuffle of values)."""
+    """Headline figures with HyperLogLog++ distinct counts.
+
+    One pass computes the estimates. A distinct count whose estimate is small
+    is recounted exactly (its values are few, so the recount's partial
+    aggregation holds little), which makes small counts exact and large ones
+    cost a sketch only.
+    """
     positive = _positive_price()
     carrier = F.when(non_empty(F.col("carrier")), F.col("carrier"))
-    return offers.agg(
+    figures = offers.agg(
         F.count(F.lit(1)).alias("offers"),
         F.approx_count_distinct(F.col("destination"), rsd).alias("destinations"),
         F.approx_count_distinct(carrier, rsd).alias("carriers"),
         F.min(positive).alias("min_price"),
     )
+    recount = (offers.select(F.col("destination"), carrier.alias("carrier"))
+               .crossJoin(F.broadcast(figures.select(
+                   (F.col("destinations") < RECOUNT_BELOW).alias("_d"),
+                   (F.col("carriers") < RECOUNT_BELOW).alias("_c"))))
+               .agg(F.count_distinct(F.when(F.col("_d"), F.col("destination"))).alias("d"),
+                    F.count_distinct(F.when(F.col("_c"), F.col("carrier"))).alias("c")))
+    joined = figures.crossJoin(F.broadcast(recount))
+    return joined.select(
+        "offers",
+        F.when(F.col("destinations") < RECOUNT_BELOW, F.col("d"))
+        .otherwise(F.col("destinations")).alias("destinations"),
+        F.when(F.col("carriers") < RECOUNT_BELOW, F.col("c"))
+        .otherwise(F.col("carriers")).alias("carriers"),
+        "min_price")
 
 
 def _continent_offers(offers: DataFrame) -> DataFrame:
@@ -80,9 +104,18 @@ def continent_map(offers: DataFrame) -> DataFrame:
 
 
 def approx_continent_map(offers: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
-    return _continent_offers(offers).groupBy("continent").agg(
+    """Per continent: exact lowest price and a HyperLogLog++ destination count,
+    recounted exactly for continents whose estimate is small."""
+    base = _continent_offers(offers)
+    est = base.groupBy("continent").agg(
         F.min("price").alias("price_min"),
-        F.approx_count_distinct(F.col("destination"), rsd).alias("destinations"))
+        F.approx_count_distinct(F.col("destination"), rsd).alias("est"))
+    small = est.filter(F.col("est") < RECOUNT_BELOW).select("continent")
+    exact = (base.join(small, "continent", "left_semi").groupBy("continent")
+             .agg(F.count_distinct(F.col("destination")).alias("exact")))
+    return est.join(exact, "continent", "left").select(
+        "continent", "price_min",
+        F.coalesce(F.col("exact"), F.col("est")).alias("destinations"))
 
 
 def continent_share(offers: DataFrame) -> DataFrame:

@@ -210,6 +210,14 @@ def kpi_cards_query(spark: SparkSession, folder: str) -> DataFrame:
     return stats.kpi_cards(stored_offers(spark, folder))
 
 
+APPROX_STATS_OVERVIEW_SQL = """
+select count(*) as offers, count(distinct destination) as destinations,
+       count(distinct case when carrier <> '' then carrier end) as carriers,
+       min(case when price > 0 then price end) as min_price
+from stored_offers
+"""
+
+
 def approx_stats_overview_query(spark: SparkSession, folder: str) -> DataFrame:
     return stats.approx_stats_overview(stored_offers(spark, folder))
 
@@ -236,6 +244,10 @@ def continent_map_query(spark: SparkSession, folder: str) -> DataFrame:
     return stats.continent_map(stored_offers(spark, folder))
 
 
+#: Distinct counts below a thousand are exact, so the exact statement applies.
+APPROX_CONTINENT_MAP_SQL = CONTINENT_MAP_SQL
+
+
 def approx_continent_map_query(spark: SparkSession, folder: str) -> DataFrame:
     return stats.approx_continent_map(stored_offers(spark, folder))
 

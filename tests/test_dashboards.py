@@ -19,6 +19,8 @@ CASES = [
     ("view_fare_evolution", d.view_fare_evolution_query, d.VIEW_FARE_EVOLUTION_SQL, False),
     ("stats_overview", d.stats_overview_query, d.STATS_OVERVIEW_SQL, False),
     ("kpi_cards", d.kpi_cards_query, d.KPI_CARDS_SQL, False),
+    ("approx_stats_overview", d.approx_stats_overview_query, d.APPROX_STATS_OVERVIEW_SQL, False),
+    ("approx_continent_map", d.approx_continent_map_query, d.APPROX_CONTINENT_MAP_SQL, False),
     ("stats_by_continent", d.stats_by_continent_query, d.STATS_BY_CONTINENT_SQL, True),
     ("continent_map", d.continent_map_query, d.CONTINENT_MAP_SQL, False),
     ("continent_share", d.continent_share_query, d.CONTINENT_SHARE_SQL, False),
