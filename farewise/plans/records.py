@@ -207,12 +207,22 @@ select {', '.join(upsert.STORED_COLUMNS)} from whole
 def clean_offer_records_query(spark: SparkSession, folder: str) -> DataFrame:
     """Clean the landed records, append accepted ones to the observation table
     (partitioned by collection date), write rejects with their reason, and
-    return the accepted offers as stored."""
+    return the accepted offers as stored.
+
+    Records are classified once; both writes read the persisted result.
+    """
     work = new_work_dir(spark, "clean")
-    records = offer_records(spark, folder)
-    observed = store.append_observations(cleaning.accepted_offers(records, keep_origin_city=True),
-                                         f"{work}/observations")
-    store.write_side_table(cleaning.rejected_records(records), f"{work}/rejected")
+    classified = cleaning.classify_records(
+        cleaning.distinct_records(offer_records(spark, folder))).persist()
+    try:
+        accepted = classified.filter(F.col("status") == cleaning.STATUS_ACCEPTED).select(
+            *cleaning.CLEAN_COLUMNS, "origin_city")
+        rejected = classified.filter(F.col("status") == cleaning.STATUS_REJECTED).select(
+            "record_id", "run_id", "reason", "destination", "price")
+        observed = store.append_observations(accepted, f"{work}/observations")
+        store.write_side_table(rejected, f"{work}/rejected")
+    finally:
+        classified.unpersist()
     return observed.select(*cleaning.CLEAN_COLUMNS)
 
 
