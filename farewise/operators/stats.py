@@ -55,9 +55,8 @@ def approx_stats_overview(offers: DataFrame, rsd: float = APPROX_RSD) -> DataFra
     """Headline figures with HyperLogLog++ distinct counts.
 
     One pass computes the estimates. A distinct count whose estimate is small
-    is recounted exactly (its values are few, so the recount's partial
-    aggregation holds little), which makes small counts exact and large ones
-    cost a sketch only.
+    is then recounted exactly (its values are few, so the recount's partial
+    aggregation holds little); a large table pays the sketch pass only.
     """
     positive = _positive_price()
     carrier = F.when(non_empty(F.col("carrier")), F.col("carrier"))
@@ -67,20 +66,17 @@ def approx_stats_overview(offers: DataFrame, rsd: float = APPROX_RSD) -> DataFra
         F.approx_count_distinct(carrier, rsd).alias("carriers"),
         F.min(positive).alias("min_price"),
     )
-    recount = (offers.select(F.col("destination"), carrier.alias("carrier"))
-               .crossJoin(F.broadcast(figures.select(
-                   (F.col("destinations") < RECOUNT_BELOW).alias("_d"),
-                   (F.col("carriers") < RECOUNT_BELOW).alias("_c"))))
-               .agg(F.count_distinct(F.when(F.col("_d"), F.col("destination"))).alias("d"),
-                    F.count_distinct(F.when(F.col("_c"), F.col("carrier"))).alias("c")))
-    joined = figures.crossJoin(F.broadcast(recount))
-    return joined.select(
-        "offers",
-        F.when(F.col("destinations") < RECOUNT_BELOW, F.col("d"))
-        .otherwise(F.col("destinations")).alias("destinations"),
-        F.when(F.col("carriers") < RECOUNT_BELOW, F.col("c"))
-        .otherwise(F.col("carriers")).alias("carriers"),
-        "min_price")
+    est = figures.first()
+    recount = {}
+    if est["destinations"] < RECOUNT_BELOW:
+        recount["destinations"] = F.count_distinct(F.col("destination"))
+    if est["carriers"] < RECOUNT_BELOW:
+        recount["carriers"] = F.count_distinct(carrier)
+    if not recount:
+        return figures
+    exact = offers.agg(*[expr.alias(name) for name, expr in recount.items()])
+    return figures.drop(*recount).crossJoin(exact).select(
+        "offers", "destinations", "carriers", "min_price")
 
 
 def _continent_offers(offers: DataFrame) -> DataFrame:
