@@ -7,7 +7,8 @@ Each record gets a ``status``: the first rule it fails (``bad_price``,
 the first storage check they would fail (``reason``).
 
 Records are re-delivered as exact copies under the same ``record_id``; they
-are collapsed by one aggregation over all columns (map-side combining) before
+are collapsed by one aggregation over all columns (combined map-side, so a
+record delivered many times is one row per task before the shuffle) before
 the checks, which then run at the shuffle's parallelism.
 """
 
@@ -151,14 +152,12 @@ def collapse_copies(df: DataFrame) -> DataFrame:
 def distinct_records(records: DataFrame) -> DataFrame:
     """Landed records with exact copies collapsed and counted in ``_copies``.
 
-    Copies are whole-row repeats, so grouping by every column is exact. Rows
-    are hash-partitioned on record_id (copies meet in one task; ids are
-    near-unique, so no skew) and collapsed after that single shuffle: with
-    about one row in a hundred a copy, a map-side combine would cost more
-    than it saves. The per-row checks then run at the shuffle's parallelism.
+    Copies are whole-row repeats, so grouping by every column is exact. The
+    aggregation combines map-side, so even a record delivered a huge number of
+    times leaves each task as one row before the shuffle; the per-row checks
+    then run after the shuffle, at its parallelism rather than the scan's.
     """
-    return (records.repartition(F.col("record_id"))
-            .groupBy(*records.columns).agg(F.count(F.lit(1)).alias("_copies")))
+    return records.groupBy(*records.columns).agg(F.count(F.lit(1)).alias("_copies"))
 
 
 def accepted_offers(records: DataFrame, keep_origin_city: bool = False) -> DataFrame:

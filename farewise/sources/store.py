@@ -5,22 +5,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Writer tasks per collection date: spreads a busy day over several files
-#: while keeping the file count per date bounded.
-FILES_PER_DATE = 4
 
-
-def append_observations(df: DataFrame, path: str, files_per_date: int = FILES_PER_DATE) -> DataFrame:
+def append_observations(df: DataFrame, path: str, partitions: int | None = None) -> DataFrame:
     """Append cleaned offers to the observation table partitioned by collection date.
 
-    Rows are hash-partitioned on (collected_date, bucket of record_id) so each
-    date lands in at most ``files_per_date`` files per append and no single
-    task holds a whole busy day. Returns the table read back from storage.
+    Rows are range-partitioned on (collected_date, record_id): the sampled
+    boundaries split a busy day over as many tasks as its size needs and let
+    quiet days share one, so every task writes files for one or a few dates
+    and no task holds a whole busy day. Returns the table read back.
     """
-    bucket = F.pmod(F.xxhash64(F.col("record_id")), F.lit(files_per_date))
-    (df.withColumn("_bucket", bucket)
-     .repartition("collected_date", "_bucket")
-     .drop("_bucket")
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    (df.repartitionByRange(n, F.col("collected_date"), F.col("record_id"))
      .write.mode("append").partitionBy("collected_date").parquet(path))
     observed = df.sparkSession.read.parquet(path)
     return observed.withColumn("collected_date", F.col("collected_date").cast("date"))
