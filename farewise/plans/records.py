@@ -261,7 +261,11 @@ def upsert_offers_query(spark: SparkSession, folder: str) -> DataFrame:
     table version, and return it."""
     stored = stored_offers(spark, folder)
     cleaned = cleaning.accepted_offers(offer_records(spark, folder), keep_origin_city=True)
-    table = upsert.upsert_offers(stored, cleaned)
-    root = new_work_dir(spark, "stored_offers")
-    path = versions.commit_version(table, root)
+    cleaned = cleaned.persist()
+    try:
+        table = upsert.upsert_offers(stored, cleaned)
+        root = new_work_dir(spark, "stored_offers")
+        path = versions.commit_version(table, root)
+    finally:
+        cleaned.unpersist()
     return spark.read.parquet(path).select(*upsert.STORED_COLUMNS)
