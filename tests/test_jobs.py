@@ -181,3 +181,67 @@ def test_stream_upsert_query_equals_batch_upsert(spark, sf0001, duck_sf0001):
     want = records.upsert_offers_query(spark, sf0001).filter("offer_key is not null").select(
         *streams.STREAM_UPSERT_COLUMNS)
     assert normalise_rows(got.collect()) == normalise_rows(want.collect())
+
+
+def test_stream_ingest_resumes_without_loss_or_repeat(spark, sf001):
+    from farewise.operators import responses as R
+    from farewise.streaming import responses as stream_resp
+    from farewise.sources import batches
+
+    landing = tempfile.mkdtemp(prefix="farewise-landing-")
+    search = T.search_responses(spark, sf001)
+    quote = T.quote_responses(spark, sf001)
+    parts = []
+    for name, df in (("search_responses", search), ("quote_responses", quote)):
+        for i, half in enumerate(df.randomSplit([0.5, 0.5], seed=7)):
+            path = os.path.join(landing, f"stage-{name}-{i}")
+            half.coalesce(1).write.parquet(path)
+            parts.append((name, i, path))
+    work = tempfile.mkdtemp(prefix="farewise-stream-")
+
+    def publish(upto):
+        for name, i, src in parts:
+            if i < upto:
+                for f in os.listdir(src):
+                    if f.endswith(".parquet"):
+                        dst = os.path.join(landing, f"{name}-{i}.parquet")
+                        if not os.path.exists(dst):
+                            os.link(os.path.join(src, f), dst)
+
+    def run():
+        s = table_stream(spark, landing, "search_responses-*.parquet", search.schema, 1)
+        q = table_stream(spark, landing, "quote_responses-*.parquet", quote.schema, 1)
+        return stream_resp.stream_ingest(spark, s, q, T.destination_catalog(spark, sf001),
+                                         f"{work}/offers", f"{work}/quarantine", f"{work}/ckpt")
+
+    publish(1)
+    run()
+    publish(2)
+    got = run().select(*stream_resp.STREAM_OFFER_COLUMNS)
+    cat = T.destination_catalog(spark, sf001)
+    want = (R.search_offers(search, cat).withColumn("endpoint", F.lit("search"))
+            .unionByName(R.quote_offers(quote, cat).withColumn("endpoint", F.lit("quote"))
+                         .withColumn("arrive_date", F.lit(None).cast("string")))
+            .select(*stream_resp.STREAM_OFFER_COLUMNS))
+    assert normalise_rows(got.collect()) == normalise_rows(want.collect())
+    bad = batches.read_batches(spark, f"{work}/quarantine")
+    assert bad.count() == R.quarantined(search, quote).count()
+
+
+def test_rebuild_gives_dense_ids_and_unique_keys(spark, sf0001):
+    from farewise.plans import jobs
+    table = jobs.rebuild_stored_offers_query(spark, sf0001).cache()
+    n = table.count()
+    ids = table.agg(F.min("id"), F.max("id"), F.countDistinct("id")).first()
+    assert (ids[0], ids[1], ids[2]) == (1, n, n)
+    keyed = table.filter("offer_key is not null")
+    assert keyed.select("offer_key").distinct().count() == keyed.count()
+    first = keyed.orderBy("id").select("created_at").collect()
+    assert all(a.created_at <= b.created_at for a, b in zip(first, first[1:]))
+
+
+def test_refresh_closes_its_run_row(spark, sf0001):
+    from farewise.plans import jobs
+    row = jobs.collection_refresh_query(spark, sf0001).collect()
+    assert len(row) == 1 and row[0].status == "success" and row[0].ended >= row[0].started
+    assert row[0].log_id == T.run_log(spark, sf0001).agg(F.max("log_id")).first()[0] + 1
