@@ -269,3 +269,26 @@ def upsert_offers_query(spark: SparkSession, folder: str) -> DataFrame:
     finally:
         cleaned.unpersist()
     return spark.read.parquet(path).select(*upsert.STORED_COLUMNS)
+
+
+FARE_DROPS_SQL = f"""with {CLASSIFIED_SQL},
+daily as (select destination, depart_date, trip_type, collected_date, min(price) as price_min
+          from accepted group by destination, depart_date, trip_type, collected_date),
+r as (select *,
+        row_number() over w as k,
+        lead(collected_date) over w as previous_date,
+        lead(price_min) over w as previous_price
+      from daily
+      window w as (partition by destination, depart_date, trip_type
+                   order by collected_date desc))
+select destination, depart_date, trip_type, previous_date, previous_price,
+       collected_date as latest_date, price_min as latest_price,
+       cast(previous_price - price_min as decimal(10,2)) as drop,
+       cast(round((previous_price - price_min) / previous_price * 100, 2) as double) as drop_pct
+from r where k = 1 and previous_price - price_min > 0
+"""
+
+
+def fare_drops_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Routes whose lowest accepted fare fell since their previous collection day."""
+    return rollup.fare_drops(cleaning.accepted_offers(offer_records(spark, folder)))

@@ -16,6 +16,7 @@ CASES = [
     ("offer_observation_history", r.offer_observation_history_query,
      r.OFFER_OBSERVATION_HISTORY_SQL, False),
     ("upsert_offers", r.upsert_offers_query, r.UPSERT_OFFERS_SQL, False),
+    ("fare_drops", r.fare_drops_query, r.FARE_DROPS_SQL, False),
 ]
 
 
