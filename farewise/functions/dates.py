@@ -31,11 +31,6 @@ def date_from_prefix(text: Column) -> Column:
     return F.when(shape, head.try_cast("date"))
 
 
-def bad_date_text(text: Column) -> Column:
-    """Present (not a no-date text) and not a calendar date."""
-    return ~is_missing_date_text(text) & date_from_prefix(text).isNull()
-
-
 def is_time_text(text: Column) -> Column:
     return F.coalesce(text.rlike(TIME_TEXT), F.lit(False))
 

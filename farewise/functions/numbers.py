@@ -44,22 +44,6 @@ def number_text_to_decimal(text: Column) -> Column:
     return F.when(is_number_text(text), _without_underscores(text).try_cast("decimal(38,18)"))
 
 
-def valid_price_text(text: Column) -> Column:
-    """Price text that parses and lies in (0, MAX_PRICE]; false for null."""
-    value = number_text_to_double(text)
-    return F.coalesce((value > 0) & (value <= MAX_PRICE), F.lit(False))
-
-
-def price_from_text(text: Column) -> Column:
-    """Price rounded half-up to cents, as decimal(10,2)."""
-    return F.round(number_text_to_decimal(text), 2).try_cast("decimal(10,2)")
-
-
-def local_from_price_text(text: Column) -> Column:
-    """Local-currency integer: the unrounded price times 620, half-up."""
-    return F.round(number_text_to_decimal(text) * F.lit(LOCAL_PER_BASE), 0).try_cast("int")
-
-
 def count_from_text(text: Column) -> Column:
     """Non-negative integer truncated toward zero; 0 when missing or invalid."""
     value = number_text_to_double(text).try_cast("int")
@@ -91,7 +75,3 @@ def half_up_mean(value: Column, scale: int = 2, type_name: str = "decimal(14,2)"
     """
     mean = F.try_divide(F.sum(value), F.count(value))
     return F.round(mean, scale).try_cast(type_name)
-
-
-def half_up_round(value: Column, scale: int, type_name: str) -> Column:
-    return F.round(value, scale).try_cast(type_name)

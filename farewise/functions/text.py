@@ -29,10 +29,6 @@ def any_ilike_contains(columns: list[Column], needle: str) -> Column:
     return reduce(lambda a, b: a | b, [ilike_contains(c, needle) for c in columns])
 
 
-def empty_to_null(column: Column) -> Column:
-    return F.when(column != "", column)
-
-
 def non_empty(column: Column) -> Column:
     """Neither null nor the empty string."""
     return column.isNotNull() & (column != "")

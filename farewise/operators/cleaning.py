@@ -28,9 +28,6 @@ WIDTH_LIMITS = (
     ("source", 100), ("currency", 5),
 )
 
-#: Text fields trimmed and defaulted to '' by cleaning.
-TEXT_FIELDS = ("city", "country", "continent", "carrier", "cabin", "stopovers")
-
 #: Columns of a cleaned offer, in output order.
 CLEAN_COLUMNS = [
     "record_id", "run_id", "offer_key", "origin", "destination", "city", "country", "continent",
@@ -144,11 +141,6 @@ def classify_records(records: DataFrame) -> DataFrame:
         "_raw_collected_date", "_raw_collected_time")
 
 
-def collapse_copies(df: DataFrame) -> DataFrame:
-    """One row per record_id (copies are identical rows)."""
-    return df.dropDuplicates(["record_id"])
-
-
 def distinct_records(records: DataFrame) -> DataFrame:
     """Landed records with exact copies collapsed and counted in ``_copies``.
 
