@@ -13,8 +13,10 @@ bounded even for a destination holding a large share of all rows:
 2. they are cut into chunks of at most ``chunk_rows`` consecutive observations
    and written partitioned by chunk number;
 3. round ``r`` folds chunk ``r`` of every destination in parallel, one group
-   (at most ``chunk_rows`` rows) per task, starting from the (mean, count)
-   state left by round ``r - 1``; the state has one row per destination.
+   (at most ``chunk_rows`` rows, gathered in order and folded with the
+   ``aggregate`` higher-order function) per destination, starting from the
+   (mean, count) state left by round ``r - 1``; the state has one row per
+   destination.
 
 Rounds are as many as the largest destination has chunks; every task in every
 round holds at most ``chunk_rows`` rows. The arithmetic is exact: prices are
@@ -23,8 +25,7 @@ whole cents and the half-up division is done on integers.
 
 from __future__ import annotations
 
-import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farewise.session import new_work_dir
@@ -53,30 +54,39 @@ def sequence_within(df: DataFrame, key: str, order: list[str], partitions: int)
             .drop("_pid", "_mid", "_first", "_off"))
 
 
+def _fold_chunk(chunk: DataFrame, state: DataFrame) -> DataFrame:
+    """Continue each destination's fold over its next chunk of observations.
+
+    The chunk's observations (at most ``chunk_rows`` per destination) are
+    gathered in sequence order and folded with ``aggregate``: exact integer
+    cents, half-up division ``(2 * num + den) div (2 * den)`` (prices are
+    positive). Counts stay far below the 64-bit limit of ``m * n``.
+    """
+    gathered = chunk.groupBy("destination").agg(
+        F.array_sort(F.collect_list(F.struct(F.col("_seq"), F.col("p_cents")))).alias("obs"))
+    start = F.struct(F.coalesce(F.col("m_cents"), F.lit(0).cast("long")).alias("m"),
+                     F.coalesce(F.col("n"), F.lit(0).cast("long")).alias("n"))
+
+    def floor_div(a: Column, b: Column) -> Column:
+        # exact integer quotient: a - (a mod b) is a multiple of b
+        whole = (a - F.pmod(a, b)).cast("decimal(38,0)")
+        return (whole / b.cast("decimal(38,0)")).cast("long")
+
+    def step(acc: Column, x: Column) -> Column:
+        num = acc["m"] * acc["n"] + x["p_cents"]
+        den = acc["n"] + 1
+        mean = F.when(acc["n"] == 0, x["p_cents"]).otherwise(floor_div(num * 2 + den, den * 2))
+        return F.struct(mean.cast("long").alias("m"), den.cast("long").alias("n"))
+
+    folded = gathered.join(state, "destination", "left").select(
+        "destination", F.aggregate("obs", start, step).alias("st"))
+    return folded.select("destination", F.col("st.m").alias("m_cents"),
+                         F.col("st.n").alias("n"))
+
+
 def stepwise_mean(cleaned: DataFrame, chunk_rows: int = CHUNK_ROWS,
                   partitions: int | None = None) -> DataFrame:
     """Per destination: count and the step-rounded running mean (decimal(10,2))."""
-    def fold(pdf: pd.DataFrame) -> pd.DataFrame:
-        """Fold one chunk of one destination, continuing from the previous state.
-
-        Defined here so that it travels to the Python workers by value.
-        """
-        pdf = pdf.sort_values("_seq")
-        m = pdf["m_cents"].iloc[0]
-        n = pdf["n"].iloc[0]
-        m = None if pd.isna(m) else int(m)
-        n = 0 if pd.isna(n) else int(n)
-        for p in pdf["p_cents"].astype("int64").tolist():
-            if n == 0:
-                m = p
-            else:
-                num = m * n + p
-                den = n + 1
-                m = (2 * num + den) // (2 * den) if num >= 0 else -((2 * -num + den) // (2 * den))
-            n += 1
-        return pd.DataFrame({"destination": [pdf["destination"].iloc[0]], "m_cents": [m],
-                             "n": [n]})
-
     spark = cleaned.sparkSession
     n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     obs = cleaned.select("destination", "landed_at", "record_id",
@@ -89,8 +99,7 @@ def stepwise_mean(cleaned: DataFrame, chunk_rows: int = CHUNK_ROWS,
     rounds = chunks.agg(F.max("chunk")).first()[0]
     state = spark.createDataFrame([], STATE_SCHEMA)
     for r in range(0 if rounds is None else int(rounds) + 1):
-        part = chunks.filter(F.col("chunk") == F.lit(r)).join(state, "destination", "left")
-        folded = part.groupBy("destination").applyInPandas(fold, STATE_SCHEMA)
+        folded = _fold_chunk(chunks.filter(F.col("chunk") == F.lit(r)), state)
         state = folded.unionByName(state.join(folded.select("destination"), "destination",
                                               "left_anti"))
         state.write.parquet(f"{work}/state_{r:06d}")
