@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from farewise.session import checkpoint_root
+
 
 def asc(name: str | Column) -> Column:
     col = F.col(name) if isinstance(name, str) else name
@@ -48,6 +50,7 @@ def with_position(df: DataFrame, order: list[Column], name: str, start: Column |
     same partitions even when executors are lost and tasks rerun.
     """
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    checkpoint_root(df.sparkSession)
     sorted_df = (df.repartitionByRange(n, *order)
                  .sortWithinPartitions(*order)
                  .withColumn("_pid", F.spark_partition_id())

@@ -28,7 +28,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from farewise.session import new_work_dir
+from farewise.session import checkpoint_root, new_work_dir
 
 #: Observations per fold task.
 CHUNK_ROWS = 1_000_000
@@ -39,6 +39,7 @@ STATE_SCHEMA = "destination string, m_cents long, n long"
 def sequence_within(df: DataFrame, key: str, order: list[str], partitions: int) -> DataFrame:
     """Add ``_seq``: 0-based position of each row within its ``key`` in ``order``."""
     cols = [F.col(key)] + [F.col(c) for c in order]
+    checkpoint_root(df.sparkSession)
     ordered = (df.repartitionByRange(partitions, *cols)
                .sortWithinPartitions(*cols)
                .withColumn("_pid", F.spark_partition_id())

@@ -38,6 +38,16 @@ def build_session(app_name: str = "farewise", master: str | None = None,
     return spark
 
 
+def use_utc(spark: SparkSession) -> None:
+    """Pin the session time zone to UTC, the zone of every stored time.
+
+    Dates derived from timestamps (collection day, departure day) and the
+    timestamps made from dates (midnight) depend on the session zone.
+    """
+    if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 

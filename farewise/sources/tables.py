@@ -11,6 +11,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from farewise.session import use_utc
+
 #: Tables this engine reads, by name.
 TABLES = (
     "destination_catalog",
@@ -28,7 +30,8 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Lazy scan of one table in ``folder``."""
+    """Lazy scan of one table in ``folder`` (times are read as UTC)."""
+    use_utc(spark)
     return spark.read.parquet(table_path(folder, name))
 
 
