@@ -111,7 +111,7 @@ def offer_by_id(offers: DataFrame, offer_id: int) -> DataFrame:
 
 def search_offers(offers: DataFrame, text: str | None, k: int = SEARCH_LIMIT) -> DataFrame:
     """Cheapest offers whose place, carrier or continent contains ``text``."""
-    needle = (text or "").strip(" ")
+    needle = (text or "").strip()
     columns = ["city", "destination", "country", "carrier", "continent"]
     if needle:
         matched = offers.filter(any_ilike_contains([F.col(c) for c in columns], needle))

@@ -79,7 +79,8 @@ co as (select task_id as run_id,
               arg_max({_ITEMS_SQL.format(c='output')}, (attempt, output_id)) as parsed
        from crawl_output group by task_id),
 rs as (select run_id, count(*) as responses,
-              count(*) filter (where body is null or trim(body) = '' or not json_valid(body))
+              count(*) filter (where body is null or regexp_matches(body, '^\\s*$')
+                                 or not json_valid(body))
                 as bad_responses
        from (select run_id, body from search_responses
              union all select run_id, body from quote_responses) group by run_id),
