@@ -11,24 +11,29 @@ from farewise.sources.tables import (destination_catalog, quote_responses, run_l
                                      search_responses)
 
 
-def _ingest(spark: SparkSession, folder: str, offers: DataFrame, purpose: str) -> DataFrame:
-    """Set aside unparseable bodies, append the offers to a table, return them."""
-    work = new_work_dir(spark, purpose)
-    bad = responses.quarantined(search_responses(spark, folder), quote_responses(spark, folder))
-    store.write_side_table(bad, f"{work}/quarantine")
-    return store.write_side_table(offers, f"{work}/offers")
+def _ingest(spark: SparkSession, responses_df: DataFrame, endpoint: str, flatten) -> DataFrame:
+    """Parse the bodies once, set aside the unparseable ones, append the offers
+    to a table and return them as written."""
+    work = new_work_dir(spark, f"{endpoint}_offers")
+    parsed = responses.parsed_responses(responses_df).persist()
+    try:
+        store.write_side_table(responses.unparseable(parsed, endpoint), f"{work}/quarantine")
+        written = store.write_side_table(flatten(parsed), f"{work}/offers")
+    finally:
+        parsed.unpersist()
+    return written
 
 
 def ingest_search_responses_query(spark: SparkSession, folder: str) -> DataFrame:
-    offers = responses.search_offers(search_responses(spark, folder),
-                                     destination_catalog(spark, folder))
-    return _ingest(spark, folder, offers, "search_offers")
+    catalog = destination_catalog(spark, folder)
+    return _ingest(spark, search_responses(spark, folder), "search",
+                   lambda parsed: responses.search_offers(parsed, catalog))
 
 
 def ingest_quote_responses_query(spark: SparkSession, folder: str) -> DataFrame:
-    offers = responses.quote_offers(quote_responses(spark, folder),
-                                    destination_catalog(spark, folder))
-    return _ingest(spark, folder, offers, "quote_offers")
+    catalog = destination_catalog(spark, folder)
+    return _ingest(spark, quote_responses(spark, folder), "quote",
+                   lambda parsed: responses.quote_offers(parsed, catalog))
 
 
 def itinerary_details_query(spark: SparkSession, folder: str) -> DataFrame:
