@@ -66,3 +66,32 @@ def with_position(df: DataFrame, order: list[Column], name: str, start: Column |
     return (sorted_df.join(F.broadcast(offsets), "_pid")
             .withColumn(name, (base + F.coalesce(F.col("_off"), F.lit(0)) + within).cast("long"))
             .drop("_pid", "_mid", "_off"))
+
+
+def prefix_max(df: DataFrame, key: str, order: list[Column], value: str, name: str,
+               partitions: int | None = None) -> DataFrame:
+    """Running maximum of ``value`` within each ``key``, in ``order`` (current row included).
+
+    A segmented scan that never gathers a key in one task: rows are
+    range-partitioned on (key, order) and checkpointed (so both passes see the
+    same partitions); each (partition, key) slice, bounded by the partition
+    size, takes its own running maximum; the maximum of the slices of the same
+    key in earlier partitions (one summary row per slice) is carried in.
+    ``df`` must have one row per (key, order) value.
+    """
+    spark = df.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    checkpoint_root(spark)
+    ordered = (df.repartitionByRange(n, F.col(key), *order)
+               .withColumn("_pid", F.spark_partition_id())
+               .checkpoint(eager=True))
+    within = (Window.partitionBy("_pid", key).orderBy(*order)
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    running = ordered.withColumn("_run", F.max(value).over(within))
+    summary = ordered.groupBy("_pid", key).agg(F.max(value).alias("_part"))
+    earlier = (Window.partitionBy(key).orderBy("_pid")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    carry = summary.select("_pid", key, F.max("_part").over(earlier).alias("_carry"))
+    return (running.join(carry, ["_pid", key])
+            .withColumn(name, F.greatest(F.col("_run"), F.col("_carry")))
+            .drop("_pid", "_run", "_carry"))

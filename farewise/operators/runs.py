@@ -2,16 +2,16 @@
 
 A retried run has one row per attempt under the same task id; closing an
 attempt writes its end values onto every row of the task that began no
-later. Per-task work uses windows or aggregates partitioned by task id (a
-handful of attempts each), never a self-join.
+later. Per-task work uses aggregates combined map-side and a segmented scan,
+never a self-join or a window holding all attempts of a task.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farewise.operators.ordering import top_k
+from farewise.operators.ordering import prefix_max, top_k
 
 #: Longest run-log message kept.
 MESSAGE_WIDTH = 500
@@ -23,15 +23,23 @@ SUMMARY_COUNT = r"Scraped (\d+) items"
 
 def run_log_view(runs: DataFrame) -> DataFrame:
     """Each attempt row with the end values of the latest attempt that ended
-    after it began (started >= its own), else its own values."""
+    after it began (started >= its own), else its own values.
+
+    The best closing attempt per (task, start time) is aggregated map-side;
+    a running maximum over start times, latest first, within each task
+    (``prefix_max``, a segmented scan) gives every start time the best closing
+    at or after it; rows take it by an equi-join on (task, start time). No step
+    gathers all attempts of a task in one task.
+    """
     closing = F.when(F.col("ended").isNotNull(), F.struct(
         F.col("ended"), F.col("log_id"), F.col("status"), F.col("collected"), F.col("errors"),
         F.col("message")))
-    later = (Window.partitionBy("task_id").orderBy(F.col("started").desc())
-             .rangeBetween(Window.unboundedPreceding, Window.currentRow))
-    src = F.max(closing).over(later)
+    per_start = runs.groupBy("task_id", "started").agg(F.max(closing).alias("best"))
+    later = prefix_max(per_start, "task_id", [F.col("started").desc()], "best", "src")
+    joined = runs.join(later.select("task_id", "started", "src"), ["task_id", "started"], "left")
+    src = F.col("src")
     has = src.isNotNull()
-    return runs.select(
+    return joined.select(
         "log_id", "task_id", "started",
         F.when(has, src["ended"]).otherwise(F.col("ended")).alias("ended"),
         F.when(has, src["status"]).otherwise(F.col("status")).alias("status"),

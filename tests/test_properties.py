@@ -56,3 +56,22 @@ def test_price_grammar_matches_float(spark, texts):
         assert (got[i] is None) == (want is None), t
         if want is not None:
             assert math.isclose(got[i], want, rel_tol=1e-12), t
+
+
+def test_prefix_max_spans_partitions_with_a_hot_key(spark):
+    import random
+
+    from farewise.operators.ordering import prefix_max
+
+    rng = random.Random(11)
+    rows = []
+    for i in range(600):
+        key = "hot" if i % 3 == 0 else f"k{rng.randint(0, 20)}"   # a third of rows on one key
+        rows.append((key, i, rng.randint(0, 10_000)))
+    df = spark.createDataFrame(rows, "k string, t int, v int")
+    got = {(r.k, r.t): r.m for r in
+           prefix_max(df, "k", [F.col("t").desc()], "v", "m", partitions=7).collect()}
+    best = {}
+    for k, t, v in sorted(rows, key=lambda r: (r[0], -r[1])):
+        best[k] = max(best.get(k, v), v)
+        assert got[(k, t)] == best[k]
