@@ -26,10 +26,9 @@ def derived_record_id(endpoint_bit: int, response_id: Column, item_index: Column
     return -(slot * F.lit(ITEMS_PER_RESPONSE) + item_index.cast("long") + F.lit(1))
 
 
-def _as_records(offers: DataFrame, details: DataFrame, endpoint_bit: int) -> DataFrame:
-    joined = offers.join(details, ["response_id", "item_index"], "left")
+def _as_records(offers: DataFrame, endpoint_bit: int) -> DataFrame:
     arrive = F.col("arrive_date") if "arrive_date" in offers.columns else F.lit(None)
-    return joined.select(
+    return offers.select(
         derived_record_id(endpoint_bit, F.col("response_id"), F.col("item_index"))
         .alias("record_id"),
         "run_id", F.col("collected_at").alias("landed_at"), "offer_key", "origin",
@@ -48,8 +47,11 @@ def _as_records(offers: DataFrame, details: DataFrame, endpoint_bit: int) -> Dat
 
 
 def response_records(search: DataFrame, quote: DataFrame, catalog: DataFrame) -> DataFrame:
-    """All priced offers of both response tables in the landed-record layout."""
-    s = _as_records(responses.search_offers(search, catalog),
-                    responses.itinerary_details(search), 0)
-    q = _as_records(responses.quote_offers(quote, catalog), responses.quote_details(quote), 1)
+    """All priced offers of both response tables in the landed-record layout.
+
+    Offer fields and details come from the same parsed, exploded items, so each
+    body is parsed once and nothing is joined back.
+    """
+    s = _as_records(responses.search_offers_with_details(search, catalog), 0)
+    q = _as_records(responses.quote_offers_with_details(quote, catalog), 1)
     return s.unionByName(q)
