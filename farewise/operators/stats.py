@@ -208,3 +208,30 @@ def view_fare_evolution(offers: DataFrame) -> DataFrame:
         half_up_mean(F.col("price")).alias("price_mean"),
         F.count(F.lit(1)).alias("n"),
     ).orderBy(asc("destination"), asc("city"), asc("collected_date"))
+
+
+#: Offers not refreshed for longer than this before the table's latest update are stale.
+STALE_AFTER_HOURS = 72
+
+
+def observation_freshness(offers: DataFrame, stale_after_hours: int = STALE_AFTER_HOURS) -> DataFrame:
+    """Per destination: offers, last refresh, hours since it, and the stale share.
+
+    The reference time is the table's latest ``updated_at`` (a one-row
+    aggregate, broadcast onto every row); the per-destination figures are one
+    grouped aggregate combined map-side.
+    """
+    reference = offers.agg(F.max("updated_at").alias("_ref"))
+    age_hours = (F.col("_ref").cast("long") - F.col("updated_at").cast("long")) / 3600.0
+    rows = offers.select("destination", "updated_at").crossJoin(F.broadcast(reference))
+    grouped = rows.groupBy("destination").agg(
+        F.count(F.lit(1)).alias("offers"),
+        F.max("updated_at").alias("last_update"),
+        F.max("_ref").alias("_ref"),
+        F.count(F.when(age_hours > stale_after_hours, F.lit(1))).alias("stale"))
+    hours = (F.col("_ref").cast("long") - F.col("last_update").cast("long")) / 3600.0
+    return grouped.select(
+        "destination", "offers", "last_update",
+        F.round(hours, 2).cast("double").alias("hours_since"),
+        F.col("stale").cast("bigint").alias("stale"),
+        (F.col("stale") / F.col("offers")).cast("double").alias("stale_share"))

@@ -540,3 +540,23 @@ from stored_offers o left join lab on lab.code = o.destination
 def destination_label_lookup_query(spark: SparkSession, folder: str) -> DataFrame:
     return display.destination_label_lookup(stored_offers(spark, folder),
                                             destination_catalog(spark, folder))
+
+
+# ---------------------------------------------------------------- freshness
+
+OBSERVATION_FRESHNESS_SQL = """
+with ref as (select max(updated_at) as r from stored_offers)
+select destination, count(*) as offers, max(updated_at) as last_update,
+       cast(round((epoch(max(ref.r)) - epoch(max(updated_at))) / 3600.0, 2) as double)
+         as hours_since,
+       count(*) filter (where (epoch(ref.r) - epoch(updated_at)) / 3600.0 > 72) as stale,
+       cast(count(*) filter (where (epoch(ref.r) - epoch(updated_at)) / 3600.0 > 72) as double)
+         / count(*) as stale_share
+from stored_offers cross join ref
+group by destination
+"""
+
+
+def observation_freshness_query(spark: SparkSession, folder: str) -> DataFrame:
+    """How recently each destination's stored offers were refreshed."""
+    return stats.observation_freshness(stored_offers(spark, folder))

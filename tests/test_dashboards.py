@@ -42,6 +42,7 @@ CASES = [
     ("offers_display", d.offers_display_query, d.OFFERS_DISPLAY_SQL, False),
     ("destination_label_lookup", d.destination_label_lookup_query,
      d.DESTINATION_LABEL_LOOKUP_SQL, False),
+    ("observation_freshness", d.observation_freshness_query, d.OBSERVATION_FRESHNESS_SQL, False),
 ]
 
 
