@@ -1,7 +1,7 @@
 """Order-dependent running mean, reproduced without gathering a group in one task.
 
-The stored roll-up of the original system updated its mean one observation at
-a time and rounded it to cents at every step:
+The stored destination roll-up updates its mean one observation at a time and
+rounds it to cents at every step:
 ``m <- round_half_up((m * n + p) / (n + 1), 2)``. The rounding makes the
 result depend on the order and defeats any parallel (associative) merge, so
 each destination's observations must be folded in order. To keep every task

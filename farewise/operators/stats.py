@@ -217,13 +217,13 @@ STALE_AFTER_HOURS = 72
 def observation_freshness(offers: DataFrame, stale_after_hours: int = STALE_AFTER_HOURS) -> DataFrame:
     """Per destination: offers, last refresh, hours since it, and the stale share.
 
-    The reference time is the table's latest ``updated_at`` (a one-row
+    The as-of time is the table's latest ``updated_at`` (a one-row
     aggregate, broadcast onto every row); the per-destination figures are one
     grouped aggregate combined map-side.
     """
-    reference = offers.agg(F.max("updated_at").alias("_ref"))
+    as_of = offers.agg(F.max("updated_at").alias("_ref"))
     age_hours = (F.col("_ref").cast("long") - F.col("updated_at").cast("long")) / 3600.0
-    rows = offers.select("destination", "updated_at").crossJoin(F.broadcast(reference))
+    rows = offers.select("destination", "updated_at").crossJoin(F.broadcast(as_of))
     grouped = rows.groupBy("destination").agg(
         F.count(F.lit(1)).alias("offers"),
         F.max("updated_at").alias("last_update"),

@@ -1,4 +1,4 @@
-"""SQL fragments shared by the reference statements in :mod:`farewise.plans`.
+"""SQL fragments shared by the SQL statements in :mod:`farewise.plans`.
 
 The statements state, in plain SQL over the same tables, what each query
 returns; tests run them in DuckDB and compare. Means are computed on integer
