@@ -72,15 +72,18 @@ def latest_run_id(runs_df: DataFrame) -> str | None:
     return row["r"]["task_id"] if row and row["r"] else None
 
 
-def collection_refresh(spark: SparkSession, folder: str, run_id: str | None = None) -> DataFrame:
+def collection_refresh(spark: SparkSession, folder: str, run_id: str | None = None,
+                       previous_rollup: DataFrame | None = None) -> DataFrame:
     """One scheduled collection run, end to end.
 
     Opens a run-log row, flattens the run's landed responses, cleans them with
     the run's landed records, upserts into the stored table, merges the run's
-    roll-up into the roll-up of earlier landings, and closes the row with the
-    counts. Each table change is a committed version under the job's folder;
-    the run-log row is committed open before the work and closed after it, so
-    an interrupted run stays visible as running. Returns the closed row.
+    roll-up into the previous roll-up state, and closes the row with the
+    counts. ``previous_rollup`` is the roll-up state table as the last run left
+    it; without one it is derived from the records landed before this run.
+    Each table change is a committed version under the job's folder; the
+    run-log row is committed open before the work and closed after it, so an
+    interrupted run stays visible as running. Returns the closed row.
     """
     work = new_work_dir(spark, "refresh")
     log = run_log(spark, folder)
@@ -104,9 +107,11 @@ def collection_refresh(spark: SparkSession, folder: str, run_id: str | None = No
     table = upsert.upsert_offers(stored_offers(spark, folder), cleaned)
     table_path = versions.commit_version(table, f"{work}/stored_offers")
 
-    earlier = cleaning.accepted_offers(
-        offer_records(spark, folder).filter(F.col("landed_at") < F.lit(started)))
-    merged = rollup.merge_states(rollup.rollup_state(earlier), rollup.rollup_state(cleaned))
+    if previous_rollup is None:
+        earlier = cleaning.accepted_offers(
+            offer_records(spark, folder).filter(F.col("landed_at") < F.lit(started)))
+        previous_rollup = rollup.rollup_state(earlier)
+    merged = rollup.merge_states(previous_rollup, rollup.rollup_state(cleaned))
     versions.commit_version(merged, f"{work}/destination_rollup")
 
     bad = responses.quarantined(
