@@ -198,7 +198,7 @@ whole as (
   union all select * exclude (flanded, frid) from numbered
   union all select id, offer_key, {', '.join(_KEEP + _REFRESH)}
             from stored_offers where offer_key is null)
-select {', '.join(upsert.STORED_COLUMNS)} from whole
+select {', '.join(c for c in upsert.STORED_COLUMNS if c != 'origin_city')} from whole
 """
 
 # ------------------------------------------------------------------ queries
@@ -256,9 +256,13 @@ def offer_observation_history_query(spark: SparkSession, folder: str) -> DataFra
     return rollup.offer_history(observed)
 
 
+#: Columns the upsert returns: the stored table without the origin's city name.
+UPSERT_OUTPUT_COLUMNS = [c for c in upsert.STORED_COLUMNS if c != "origin_city"]
+
+
 def upsert_offers_query(spark: SparkSession, folder: str) -> DataFrame:
     """Clean the landed batch, merge it into the stored table, commit the new
-    table version, and return it."""
+    table version (all columns), and return it."""
     stored = stored_offers(spark, folder)
     cleaned = cleaning.accepted_offers(offer_records(spark, folder), keep_origin_city=True)
     cleaned = cleaned.persist()
@@ -268,7 +272,7 @@ def upsert_offers_query(spark: SparkSession, folder: str) -> DataFrame:
         path = versions.commit_version(table, root)
     finally:
         cleaned.unpersist()
-    return spark.read.parquet(path).select(*upsert.STORED_COLUMNS)
+    return spark.read.parquet(path).select(*UPSERT_OUTPUT_COLUMNS)
 
 
 FARE_DROPS_SQL = f"""with {CLASSIFIED_SQL},
