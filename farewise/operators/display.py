@@ -14,6 +14,7 @@ CARRIER_WIDTH = 30
 
 
 def offers_display(offers: DataFrame) -> DataFrame:
+    """Display texts: duration, stop label and class, trip label, carrier, local price."""
     minutes = F.col("duration_min")
     duration_text = F.when(
         minutes > 0,
@@ -21,9 +22,9 @@ def offers_display(offers: DataFrame) -> DataFrame:
                  F.lpad(F.pmod(minutes, F.lit(60)).cast("string"), 2, "0"))
     ).otherwise(F.lit(DASH))
     stops = F.col("stops")
+    unit = F.when(stops > 1, F.lit(" stops")).otherwise(F.lit(" stop"))
     stop_label = (F.when(stops == 0, F.lit("Direct"))
-                  .otherwise(F.concat(stops.cast("string"),
-                                      F.when(stops > 1, F.lit(" stops")).otherwise(F.lit(" stop")))))
+                  .otherwise(F.concat(stops.cast("string"), unit)))
     stop_class = (F.when(stops == 0, F.lit("green")).when(stops == 1, F.lit("amber"))
                   .otherwise(F.lit("red")))
     trip_label = F.when(F.col("trip_type") == "return", F.lit("Round trip")).otherwise(

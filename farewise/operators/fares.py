@@ -21,6 +21,7 @@ PLACE_KEYS = ["destination", "city", "country", "continent"]
 
 
 def fare_aggregates() -> list[Column]:
+    """The per-group fare figures shared by the best-fare queries."""
     return [
         F.min("price").alias("price_min"),
         F.min("price_local").alias("price_local_min"),
@@ -33,6 +34,7 @@ def fare_aggregates() -> list[Column]:
 
 
 def best_fare_order() -> list[Column]:
+    """Cheapest first (nulls last), then the place columns."""
     return [asc("price_min")] + [asc(k) for k in PLACE_KEYS]
 
 
@@ -44,6 +46,7 @@ def fare_groups(offers: DataFrame, trip_type: str) -> DataFrame:
 
 
 def best_fares(offers: DataFrame, trip_type: str = "oneway") -> DataFrame:
+    """Best fares per destination group for one trip type, with rank and last collection."""
     ranked = rank_small(fare_groups(offers, trip_type), best_fare_order())
     return ranked.select(
         *PLACE_KEYS, "trip_type", "price_min", "price_local_min", "price_mean", "price_max",
@@ -59,12 +62,14 @@ def best_fares_top(offers: DataFrame, trip_type: str, k: int) -> DataFrame:
 
 
 def best_fares_ranked(offers: DataFrame, trip_type: str = "oneway", k: int = 15) -> DataFrame:
+    """The ``k`` cheapest groups with their rank and fare figures."""
     return best_fares_top(offers, trip_type, k).select(
         "rank", *PLACE_KEYS, "price_min", "price_local_min", "price_mean", "price_max",
         "stops_min", "n").orderBy("rank")
 
 
 def destination_cards(offers: DataFrame, trip_type: str = "oneway", k: int = 15) -> DataFrame:
+    """The ``k`` cheapest groups as cards: place name, prices and a stop tag."""
     top = best_fares_top(offers, trip_type, k)
     name = F.when(non_empty(F.col("city")), F.col("city")).otherwise(F.col("destination"))
     tag = (F.when(F.col("stops_min") == 0, F.lit("Direct"))
@@ -74,6 +79,7 @@ def destination_cards(offers: DataFrame, trip_type: str = "oneway", k: int = 15)
 
 
 def fare_range_top(offers: DataFrame, trip_type: str = "oneway", k: int = 10) -> DataFrame:
+    """Lowest, mean and highest price of the ``k`` cheapest groups."""
     top = best_fares_top(offers, trip_type, k)
     return top.select("rank", "destination", "city", "price_min", "price_mean",
                       "price_max").orderBy("rank")

@@ -27,6 +27,7 @@ MID_BELOW = 0.66
 
 def fare_heatmap(offers: DataFrame, text: str, trip_type: str, base_date: dt.date,
                  cap: int | None = 100) -> DataFrame:
+    """Lowest fare per departure day on the 31-day calendar, with price bands."""
     spark = offers.sparkSession
     matched = offers.filter((F.col("trip_type") == F.lit(trip_type)) & place_match(text))
     if cap is not None:

@@ -68,6 +68,7 @@ def place_match(needle: str) -> Column:
 
 
 def offer_predicate(q: OfferQuery) -> Column:
+    """The AND of the filters the query sets."""
     parts: list[Column] = []
     if q.destination:
         parts.append(place_match(q.destination))
@@ -95,6 +96,7 @@ def list_offers(offers: DataFrame, q: OfferQuery) -> DataFrame:
 
 
 def list_offers_pagination(offers: DataFrame, q: OfferQuery) -> DataFrame:
+    """Matching total, clamped page and limit, and page count."""
     limit = q.clamped_limit
     total = offers.filter(offer_predicate(q)).agg(F.count(F.lit(1)).alias("total"))
     return total.select(
@@ -106,6 +108,7 @@ def list_offers_pagination(offers: DataFrame, q: OfferQuery) -> DataFrame:
 
 
 def offer_by_id(offers: DataFrame, offer_id: int) -> DataFrame:
+    """The stored offer with ``offer_id`` (no row when unknown)."""
     return offers.filter(F.col("id") == F.lit(offer_id))
 
 

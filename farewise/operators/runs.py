@@ -51,6 +51,7 @@ def run_log_view(runs: DataFrame) -> DataFrame:
 
 
 def recent_runs(runs: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` most recently started run-log rows with their rank."""
     top = top_k(runs.select("log_id", "task_id", "started", "ended", "status", "collected",
                             "message"),
                 [F.col("started").desc_nulls_last(), F.col("log_id").desc()], k)
@@ -77,6 +78,7 @@ def items_in_output(text: Column) -> Column:
 
 
 def run_item_counts(outputs: DataFrame) -> DataFrame:
+    """Collected-item count of every captured crawler output."""
     return outputs.select("output_id", "task_id", "attempt",
                           items_in_output(F.col("output")).alias("items"))
 

@@ -28,6 +28,7 @@ def _positive_price():
 
 
 def stats_overview(offers: DataFrame) -> DataFrame:
+    """Offers, distinct destinations and carriers, mean and lowest positive price."""
     positive = _positive_price()
     carrier = F.when(non_empty(F.col("carrier")), F.col("carrier"))
     return offers.agg(
@@ -40,6 +41,7 @@ def stats_overview(offers: DataFrame) -> DataFrame:
 
 
 def kpi_cards(offers: DataFrame) -> DataFrame:
+    """Dashboard KPIs; the lowest price also in local currency."""
     positive = _positive_price()
     carrier = F.when(non_empty(F.col("carrier")), F.col("carrier"))
     figures = offers.agg(
@@ -84,6 +86,7 @@ def _continent_offers(offers: DataFrame) -> DataFrame:
 
 
 def stats_by_continent(offers: DataFrame) -> DataFrame:
+    """Per non-empty continent: count, lowest and mean price, ranked by count."""
     grouped = _continent_offers(offers).groupBy("continent").agg(
         F.count(F.lit(1)).alias("n"),
         F.min("price").alias("price_min"),
@@ -94,6 +97,7 @@ def stats_by_continent(offers: DataFrame) -> DataFrame:
 
 
 def continent_map(offers: DataFrame) -> DataFrame:
+    """Per non-empty continent: lowest price and distinct destinations."""
     return _continent_offers(offers).groupBy("continent").agg(
         F.min("price").alias("price_min"),
         F.count_distinct(F.col("destination")).alias("destinations"))
@@ -125,6 +129,7 @@ def continent_share(offers: DataFrame) -> DataFrame:
 
 
 def stats_by_destination(offers: DataFrame) -> DataFrame:
+    """Per destination group with a city: count and prices, ranked cheapest first."""
     grouped = offers.filter(non_empty(F.col("city"))).groupBy(*PLACE_KEYS).agg(
         F.count(F.lit(1)).alias("n"),
         F.min("price").alias("price_min"),
@@ -136,6 +141,7 @@ def stats_by_destination(offers: DataFrame) -> DataFrame:
 
 
 def top_destinations_bar(offers: DataFrame, k: int = 12) -> DataFrame:
+    """The ``k`` cheapest destination groups with a label and local price."""
     grouped = offers.filter(non_empty(F.col("city"))).groupBy(*PLACE_KEYS).agg(
         F.min("price").alias("price_min"))
     top = top_k(grouped, [asc("price_min")] + [asc(k) for k in PLACE_KEYS], k)
@@ -150,6 +156,7 @@ def _carrier_groups(offers: DataFrame) -> DataFrame:
 
 
 def stats_by_carrier(offers: DataFrame, k: int = 15) -> DataFrame:
+    """The ``k`` busiest non-empty carriers with lowest and mean price."""
     grouped = _carrier_groups(offers).agg(
         F.count(F.lit(1)).alias("n"),
         F.min("price").alias("price_min"),
@@ -160,6 +167,7 @@ def stats_by_carrier(offers: DataFrame, k: int = 15) -> DataFrame:
 
 
 def view_carrier_stats(offers: DataFrame) -> DataFrame:
+    """Per non-empty carrier: count, prices and distinct destinations."""
     return _carrier_groups(offers).agg(
         F.count(F.lit(1)).alias("n"),
         F.min("price").alias("price_min"),
@@ -175,10 +183,12 @@ def _stops_groups(offers: DataFrame) -> DataFrame:
 
 
 def stats_by_stops(offers: DataFrame) -> DataFrame:
+    """Per number of stops (null a group): count and mean price."""
     return _stops_groups(offers).orderBy(asc("stops"))
 
 
 def stops_labels(offers: DataFrame) -> DataFrame:
+    """Per non-null number of stops: count, mean price and display label."""
     grouped = _stops_groups(offers.filter(F.col("stops").isNotNull()))
     return grouped.select("stops", stop_label(F.col("stops")).alias("label"), "n",
                           "price_mean").orderBy(asc("stops"))
@@ -192,17 +202,20 @@ def _by_collection_date(offers: DataFrame) -> DataFrame:
 
 
 def collection_evolution(offers: DataFrame, k: int = 30) -> DataFrame:
+    """The ``k`` latest collection days: lowest and mean price, count."""
     latest = _by_collection_date(offers).orderBy(desc("collected_date")).limit(k)
     return latest.select(iso_date_text(F.col("collected_date")).alias("date"), "price_min",
                          "price_mean", "n").orderBy(desc("date"))
 
 
 def collection_timeline(offers: DataFrame, k: int = 30) -> DataFrame:
+    """The ``k`` latest collection days, returned oldest first."""
     latest = _by_collection_date(offers).orderBy(desc("collected_date")).limit(k)
     return latest.select("collected_date", "n", "price_min").orderBy(asc("collected_date"))
 
 
 def view_fare_evolution(offers: DataFrame) -> DataFrame:
+    """Lowest and mean price and count per destination, city and collection day."""
     return offers.groupBy("destination", "city", "collected_date").agg(
         F.min("price").alias("price_min"),
         half_up_mean(F.col("price")).alias("price_mean"),
@@ -214,7 +227,8 @@ def view_fare_evolution(offers: DataFrame) -> DataFrame:
 STALE_AFTER_HOURS = 72
 
 
-def observation_freshness(offers: DataFrame, stale_after_hours: int = STALE_AFTER_HOURS) -> DataFrame:
+def observation_freshness(offers: DataFrame,
+                          stale_after_hours: int = STALE_AFTER_HOURS) -> DataFrame:
     """Per destination: offers, last refresh, hours since it, and the stale share.
 
     The as-of time is the table's latest ``updated_at`` (a one-row

@@ -35,6 +35,7 @@ order by rank
 
 
 def best_fares_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Best fares per destination for one-way trips, cheapest first, ranked."""
     return fares.best_fares(stored_offers(spark, folder), "oneway")
 
 
@@ -68,14 +69,17 @@ FARE_RANGE_TOP10_SQL = _top_groups_sql(
 
 
 def best_fares_ranked_query(spark: SparkSession, folder: str) -> DataFrame:
+    """The fifteen cheapest one-way destination groups with their rank."""
     return fares.best_fares_ranked(stored_offers(spark, folder), "oneway", 15)
 
 
 def destination_cards_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Cards for the fifteen cheapest one-way destinations: name, prices, stop tag."""
     return fares.destination_cards(stored_offers(spark, folder), "oneway", 15)
 
 
 def fare_range_top10_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Lowest, mean and highest price of the ten cheapest one-way destinations."""
     return fares.fare_range_top(stored_offers(spark, folder), "oneway", 10)
 
 
@@ -91,6 +95,7 @@ order by price_min asc nulls last
 
 
 def view_best_fares_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Best fares per destination group and trip type, cheapest first."""
     return fares.view_best_fares(stored_offers(spark, folder))
 
 
@@ -125,6 +130,7 @@ from s
 
 
 def selection_summary_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Summary over the three busiest one-way destinations (the test selection)."""
     offers = stored_offers(spark, folder)
     return fares.selection_summary(offers, busiest_destinations(offers, "oneway", 3), "oneway")
 
@@ -140,6 +146,7 @@ order by destination, collected_date nulls last
 
 
 def multi_fare_evolution_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily price series of the three busiest one-way destinations."""
     offers = stored_offers(spark, folder)
     return fares.multi_fare_evolution(offers, busiest_destinations(offers, "oneway", 3), "oneway")
 
@@ -166,6 +173,7 @@ order by collected_date asc nulls last
 
 
 def fare_evolution_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily return-trip price history of the destination with the most offers."""
     offers = stored_offers(spark, folder)
     code = busiest_destination_code(offers).lower()
     return fares.fare_evolution(offers, code, "return")
@@ -179,6 +187,7 @@ from stored_offers group by destination, city, collected_date
 
 
 def view_fare_evolution_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Lowest and mean price and count per destination, city and collection day."""
     return stats.view_fare_evolution(stored_offers(spark, folder))
 
 
@@ -194,6 +203,7 @@ from stored_offers
 
 
 def stats_overview_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Headline figures: offers, destinations, carriers, mean and lowest price."""
     return stats.stats_overview(stored_offers(spark, folder))
 
 
@@ -207,6 +217,7 @@ from stored_offers
 
 
 def kpi_cards_query(spark: SparkSession, folder: str) -> DataFrame:
+    """The four dashboard KPIs, with the lowest price in local currency."""
     return stats.kpi_cards(stored_offers(spark, folder))
 
 
@@ -219,6 +230,7 @@ from stored_offers
 
 
 def approx_stats_overview_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Headline figures with sketch-based distinct counts."""
     return stats.approx_stats_overview(stored_offers(spark, folder))
 
 
@@ -231,6 +243,7 @@ group by continent order by rank
 
 
 def stats_by_continent_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Offer count, lowest and mean price per continent, busiest first."""
     return stats.stats_by_continent(stored_offers(spark, folder))
 
 
@@ -241,6 +254,7 @@ from stored_offers where continent <> '' group by continent
 
 
 def continent_map_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Lowest price and distinct destinations per continent."""
     return stats.continent_map(stored_offers(spark, folder))
 
 
@@ -249,6 +263,7 @@ APPROX_CONTINENT_MAP_SQL = CONTINENT_MAP_SQL
 
 
 def approx_continent_map_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Lowest price and sketch-based distinct destinations per continent."""
     return stats.approx_continent_map(stored_offers(spark, folder))
 
 
@@ -259,6 +274,7 @@ from stored_offers where continent <> '' group by continent
 
 
 def continent_share_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Offer count per continent and its share of all counted offers."""
     return stats.continent_share(stored_offers(spark, folder))
 
 
@@ -273,6 +289,7 @@ group by destination, city, country, continent order by rank
 
 
 def stats_by_destination_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Offer count and prices per destination group, cheapest first."""
     return stats.stats_by_destination(stored_offers(spark, folder))
 
 
@@ -291,6 +308,7 @@ from r where rank <= 12 order by rank
 
 
 def top_destinations_bar_query(spark: SparkSession, folder: str) -> DataFrame:
+    """The twelve cheapest destinations with their local-currency price."""
     return stats.top_destinations_bar(stored_offers(spark, folder))
 
 
@@ -304,6 +322,7 @@ select rank, carrier, n, price_min, price_mean from r where rank <= 15 order by
 
 
 def stats_by_carrier_query(spark: SparkSession, folder: str) -> DataFrame:
+    """The fifteen busiest carriers with lowest and mean price."""
     return stats.stats_by_carrier(stored_offers(spark, folder))
 
 
@@ -316,6 +335,7 @@ order by n desc, carrier
 
 
 def view_carrier_stats_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Per carrier: offers, prices and distinct destinations, busiest first."""
     return stats.view_carrier_stats(stored_offers(spark, folder))
 
 
@@ -326,6 +346,7 @@ from stored_offers group by stops order by stops asc nulls last
 
 
 def stats_by_stops_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Offer count and mean price per number of stops."""
     return stats.stats_by_stops(stored_offers(spark, folder))
 
 
@@ -338,6 +359,7 @@ from stored_offers where stops is not null group by stops order by stops
 
 
 def stops_labels_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Offer count and mean price per number of stops, with a display label."""
     return stats.stops_labels(stored_offers(spark, folder))
 
 
@@ -350,6 +372,7 @@ order by collected_date desc nulls first limit 30
 
 
 def collection_evolution_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Lowest and mean price and count for the thirty latest collection days."""
     return stats.collection_evolution(stored_offers(spark, folder))
 
 
@@ -363,6 +386,7 @@ order by collected_date asc nulls last
 
 
 def collection_timeline_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Count and lowest price for the thirty latest collection days, oldest first."""
     return stats.collection_timeline(stored_offers(spark, folder))
 
 
@@ -385,6 +409,7 @@ where position between 101 and 200 order by position
 
 
 def list_offers_query(spark: SparkSession, folder: str) -> DataFrame:
+    """One page of the offer list: places matching "ka", return trips, longest first."""
     return listing.list_offers(stored_offers(spark, folder), LIST_OFFERS_TEST)
 
 
@@ -400,6 +425,7 @@ where (destination ilike '%ka%' or city ilike '%ka%' or country ilike '%ka%')
 
 
 def list_offers_pagination_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Paging summary for the offer list filtered on "ka" and return trips."""
     return listing.list_offers_pagination(stored_offers(spark, folder), PAGINATION_TEST)
 
 
@@ -411,6 +437,7 @@ from stored_offers where id = (select min(id) from stored_offers)
 
 
 def offer_by_id_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Point lookup of the stored offer with the smallest id."""
     offers = stored_offers(spark, folder)
     first = offers.agg(F.min("id")).first()[0]
     return listing.offer_by_id(offers, first if first is not None else -1).select(
@@ -432,6 +459,7 @@ from m order by rank
 
 
 def search_offers_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Free-text offer search for "lü", cheapest first."""
     return listing.search_offers(stored_offers(spark, folder), " lü ")
 
 
@@ -445,6 +473,7 @@ from c where duration_min > 0 and price > 0
 
 
 def price_duration_scatter_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Price against duration for the hundred cheapest offers, by continent."""
     return listing.price_duration_scatter(stored_offers(spark, folder))
 
 
@@ -492,11 +521,13 @@ FARE_HEATMAP_FULL_SQL = _heatmap_sql("")
 
 
 def fare_heatmap_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Departure-day heatmap for places matching "a", one-way, among the 100 cheapest."""
     return heatmap.fare_heatmap(stored_offers(spark, folder), "a", "oneway", HEATMAP_BASE_DATE,
                                 cap=100)
 
 
 def fare_heatmap_full_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Departure-day heatmap for places matching "a", one-way, over all offers."""
     return heatmap.fare_heatmap(stored_offers(spark, folder), "a", "oneway", HEATMAP_BASE_DATE,
                                 cap=None)
 
@@ -506,7 +537,8 @@ def fare_heatmap_full_query(spark: SparkSession, folder: str) -> DataFrame:
 OFFERS_DISPLAY_SQL = """
 select id,
        case when duration_min > 0
-            then cast(duration_min // 60 as varchar) || 'h' || lpad(cast(duration_min % 60 as varchar), 2, '0')
+            then cast(duration_min // 60 as varchar) || 'h'
+                 || lpad(cast(duration_min % 60 as varchar), 2, '0')
             else '—' end as duration_text,
        case when stops = 0 then 'Direct' when stops = 1 then '1 stop'
             else cast(stops as varchar) || ' stops' end as stop_label,
@@ -522,6 +554,7 @@ from stored_offers
 
 
 def offers_display_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Display texts for every stored offer."""
     return display.offers_display(stored_offers(spark, folder))
 
 
@@ -538,6 +571,7 @@ from stored_offers o left join lab on lab.code = o.destination
 
 
 def destination_label_lookup_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Display label of every stored offer from the destination catalog."""
     return display.destination_label_lookup(stored_offers(spark, folder),
                                             destination_catalog(spark, folder))
 

@@ -25,22 +25,26 @@ def _ingest(spark: SparkSession, responses_df: DataFrame, endpoint: str, flatten
 
 
 def ingest_search_responses_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Flatten landed search responses into offers (quarantining bad bodies)."""
     catalog = destination_catalog(spark, folder)
     return _ingest(spark, search_responses(spark, folder), "search",
                    lambda parsed: responses.search_offers(parsed, catalog))
 
 
 def ingest_quote_responses_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Flatten landed cheapest-quote responses into offers (quarantining bad bodies)."""
     catalog = destination_catalog(spark, folder)
     return _ingest(spark, quote_responses(spark, folder), "quote",
                    lambda parsed: responses.quote_offers(parsed, catalog))
 
 
 def itinerary_details_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Carriers, stops, stopovers, duration and cabin of every search itinerary."""
     return responses.itinerary_details(search_responses(spark, folder))
 
 
 def quote_details_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Carriers, stops, stopovers, duration and cabin of every cheapest quote."""
     return responses.quote_details(quote_responses(spark, folder))
 
 
@@ -56,5 +60,6 @@ def quarantine_bad_responses_query(spark: SparkSession, folder: str) -> DataFram
 
 
 def response_offer_counts_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Per landed response: parsed or not, results listed, results priced."""
     return responses.response_offer_counts(search_responses(spark, folder),
                                            quote_responses(spark, folder))

@@ -68,6 +68,7 @@ def rebuild_stored_offers_query(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def latest_run_id(runs_df: DataFrame) -> str | None:
+    """Task id of the most recently started run-log row (ties: highest log id)."""
     row = runs_df.agg(F.max(F.struct("started", "log_id", "task_id")).alias("r")).first()
     return row["r"]["task_id"] if row and row["r"] else None
 
@@ -134,4 +135,5 @@ def collection_refresh(spark: SparkSession, folder: str, run_id: str | None = No
 
 
 def collection_refresh_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the scheduled refresh for the most recent collection run."""
     return collection_refresh(spark, folder)

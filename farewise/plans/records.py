@@ -227,10 +227,12 @@ def clean_offer_records_query(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rejected_offer_records_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Records the stored table would refuse, with the first failing check."""
     return cleaning.rejected_records(offer_records(spark, folder))
 
 
 def clean_funnel_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Per run: landed records, copies, and removals per cleaning rule."""
     return cleaning.clean_funnel(offer_records(spark, folder))
 
 
@@ -244,6 +246,7 @@ def destination_rollup_query(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def list_destinations_query(spark: SparkSession, folder: str) -> DataFrame:
+    """The destination roll-up as listed on the dashboard, most observed first."""
     cleaned = cleaning.accepted_offers(offer_records(spark, folder))
     return rollup.list_destinations(rollup.destination_rollup(cleaned))
 

@@ -28,6 +28,7 @@ from run_log r left join (select * from src where k = 1) s on s.rid = r.log_id
 
 
 def run_log_view_query(spark: SparkSession, folder: str) -> DataFrame:
+    """The run log with each attempt showing the latest later close."""
     return runs.run_log_view(run_log(spark, folder))
 
 
@@ -39,6 +40,7 @@ from run_log order by started desc nulls last, log_id desc limit 10
 
 
 def recent_runs_query(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten most recently started run-log rows."""
     return runs.recent_runs(run_log(spark, folder))
 
 
@@ -51,6 +53,7 @@ select (select started from l) as started, coalesce((select status from l), 'non
 
 
 def last_run_banner_query(spark: SparkSession, folder: str) -> DataFrame:
+    """The latest run for the dashboard banner, or a placeholder."""
     return runs.last_run_banner(run_log(spark, folder))
 
 
@@ -64,6 +67,7 @@ select output_id, task_id, attempt, {_ITEMS_SQL.format(c='output')} as items fro
 
 
 def run_item_counts_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Collected-item counts read from the crawler output."""
     return runs.run_item_counts(crawl_output(spark, folder))
 
 
@@ -96,6 +100,7 @@ from ids left join lg using (run_id) left join co using (run_id) left join rs us
 
 
 def run_reconciliation_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Per run: logged counts beside responses, records and accepted records."""
     tagged = responses.tagged_responses(search_responses(spark, folder),
                                         quote_responses(spark, folder))
     tagged = tagged.withColumn("reason", responses.body_problem(F.col("body"))).drop("body")

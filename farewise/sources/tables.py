@@ -26,6 +26,7 @@ TABLES = (
 
 
 def table_path(folder: str, name: str) -> str:
+    """Path of table ``name`` in ``folder``."""
     return os.path.join(folder, f"{name}.parquet")
 
 
