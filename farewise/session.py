@@ -48,6 +48,13 @@ def use_utc(spark: SparkSession) -> None:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+def accept_repeated_json_keys(spark: SparkSession) -> None:
+    """Parse JSON objects with a repeated key (the last value wins), as common
+    JSON readers do, instead of treating the body as unparseable."""
+    if spark.conf.get("spark.sql.variant.allowDuplicateKeys", "false") != "true":
+        spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
