@@ -27,12 +27,23 @@ def export_offers_json_query(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def destination_rollup_replay_query(spark: SparkSession, folder: str) -> DataFrame:
-    """Stepwise-rounded mean beside the exact mean, per destination."""
-    cleaned = cleaning.accepted_offers(offer_records(spark, folder))
-    stepwise = replay.stepwise_mean(cleaned)
-    exact = rollup.destination_rollup(cleaned).select(
+    """Stepwise-rounded mean beside the exact mean, per destination.
+
+    The cleaned records feed both means, so they are persisted once; the exact
+    roll-up state is committed as a table version (it is the mergeable state
+    later runs build on) and the stepwise state is the fold's last round.
+    """
+    cleaned = cleaning.accepted_offers(offer_records(spark, folder)).persist()
+    try:
+        stepwise = replay.stepwise_mean(cleaned)
+        exact = rollup.rollup_state(cleaned)
+        root = new_work_dir(spark, "destination_rollup")
+        path = versions.commit_version(exact, root)
+    finally:
+        cleaned.unpersist()
+    means = rollup.rollup_view(spark.read.parquet(path)).select(
         "destination", F.col("price_mean").alias("mean_exact"))
-    return stepwise.join(exact, "destination").select("destination", "n", "mean_stepwise",
+    return stepwise.join(means, "destination").select("destination", "n", "mean_stepwise",
                                                       "mean_exact")
 
 
