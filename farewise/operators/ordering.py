@@ -49,10 +49,10 @@ def with_position(df: DataFrame, order: list[Column], name: str, start: Column |
     frame is checkpointed to the shared folder first so both passes see the
     same partitions even when executors are lost and tasks rerun.
     """
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     checkpoint_root(df.sparkSession)
-    sorted_df = (df.repartitionByRange(n, *order)
-                 .sortWithinPartitions(*order)
+    ranged = (df.repartitionByRange(partitions, *order) if partitions
+              else df.repartitionByRange(*order))
+    sorted_df = (ranged.sortWithinPartitions(*order)
                  .withColumn("_pid", F.spark_partition_id())
                  .withColumn("_mid", F.monotonically_increasing_id())
                  .checkpoint(eager=True))
@@ -79,11 +79,11 @@ def prefix_max(df: DataFrame, key: str, order: list[Column], value: str, name: s
     key in earlier partitions (one summary row per slice) is carried in.
     ``df`` must have one row per (key, order) value.
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    checkpoint_root(spark)
-    ordered = (df.repartitionByRange(n, F.col(key), *order)
-               .withColumn("_pid", F.spark_partition_id())
+    checkpoint_root(df.sparkSession)
+    cols = [F.col(key), *order]
+    ranged = (df.repartitionByRange(partitions, *cols) if partitions
+              else df.repartitionByRange(*cols))
+    ordered = (ranged.withColumn("_pid", F.spark_partition_id())
                .checkpoint(eager=True))
     within = (Window.partitionBy("_pid", key).orderBy(*order)
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))

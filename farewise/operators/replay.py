@@ -36,12 +36,14 @@ CHUNK_ROWS = 1_000_000
 STATE_SCHEMA = "destination string, m_cents long, n long"
 
 
-def sequence_within(df: DataFrame, key: str, order: list[str], partitions: int) -> DataFrame:
+def sequence_within(df: DataFrame, key: str, order: list[str],
+                    partitions: int | None = None) -> DataFrame:
     """Add ``_seq``: 0-based position of each row within its ``key`` in ``order``."""
     cols = [F.col(key)] + [F.col(c) for c in order]
     checkpoint_root(df.sparkSession)
-    ordered = (df.repartitionByRange(partitions, *cols)
-               .sortWithinPartitions(*cols)
+    ranged = (df.repartitionByRange(partitions, *cols) if partitions
+              else df.repartitionByRange(*cols))
+    ordered = (ranged.sortWithinPartitions(*cols)
                .withColumn("_pid", F.spark_partition_id())
                .withColumn("_mid", F.monotonically_increasing_id())
                .checkpoint(eager=True))
@@ -89,10 +91,9 @@ def stepwise_mean(cleaned: DataFrame, chunk_rows: int = CHUNK_ROWS,
                   partitions: int | None = None) -> DataFrame:
     """Per destination: count and the step-rounded running mean (decimal(10,2))."""
     spark = cleaned.sparkSession
-    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     obs = cleaned.select("destination", "landed_at", "record_id",
                          (F.col("price") * 100).cast("long").alias("p_cents"))
-    seq = sequence_within(obs, "destination", ["landed_at", "record_id"], n_parts)
+    seq = sequence_within(obs, "destination", ["landed_at", "record_id"], partitions)
     work = new_work_dir(spark, "stepwise_mean")
     (seq.withColumn("chunk", (F.col("_seq") / F.lit(chunk_rows)).cast("long"))
      .write.partitionBy("chunk").parquet(f"{work}/chunks"))

@@ -12,11 +12,13 @@ def append_observations(df: DataFrame, path: str, partitions: int | None = None)
     Rows are range-partitioned on (collected_date, record_id): the sampled
     boundaries split a busy day over as many tasks as its size needs and let
     quiet days share one, so every task writes files for one or a few dates
-    and no task holds a whole busy day. Returns the table read back.
+    and no task holds a whole busy day. Without ``partitions`` the partition
+    count is left to adaptive execution. Returns the table read back.
     """
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    (df.repartitionByRange(n, F.col("collected_date"), F.col("record_id"))
-     .write.mode("append").partitionBy("collected_date").parquet(path))
+    cols = [F.col("collected_date"), F.col("record_id")]
+    ranged = (df.repartitionByRange(partitions, *cols) if partitions
+              else df.repartitionByRange(*cols))
+    ranged.write.mode("append").partitionBy("collected_date").parquet(path)
     observed = df.sparkSession.read.parquet(path)
     return observed.withColumn("collected_date", F.col("collected_date").cast("date"))
 

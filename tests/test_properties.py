@@ -75,3 +75,17 @@ def test_prefix_max_spans_partitions_with_a_hot_key(spark):
     for k, t, v in sorted(rows, key=lambda r: (r[0], -r[1])):
         best[k] = max(best.get(k, v), v)
         assert got[(k, t)] == best[k]
+
+
+def test_with_position_is_dense_and_ordered_across_partitions(spark):
+    import random
+
+    from farewise.operators.ordering import with_position
+
+    rng = random.Random(5)
+    rows = [(rng.randint(0, 50), i) for i in range(400)]   # repeated first keys
+    df = spark.createDataFrame(rows, "a int, b int")
+    got = with_position(df, [F.col("a").asc(), F.col("b").asc()], "pos", start=101,
+                        partitions=5).collect()
+    want = {(a, b): 101 + i for i, (a, b) in enumerate(sorted(rows))}
+    assert {(r.a, r.b): r.pos for r in got} == want
