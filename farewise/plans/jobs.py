@@ -130,7 +130,7 @@ def collection_refresh(spark: SparkSession, folder: str, run_id: str | None = No
         search_responses(spark, folder).filter(F.col("run_id") == run_id),
         quote_responses(spark, folder).filter(F.col("run_id") == run_id))
     quarantine = store.write_side_table(bad, f"{work}/quarantine")
-    flattened = landed.filter(F.col("record_id") < 0).count()
+    flattened = classified.filter(F.col("record_id") < 0).count()
     accepted = cleaned.count()
     errors = quarantine.count()
     ended = (search_responses(spark, folder).filter(F.col("run_id") == run_id)
