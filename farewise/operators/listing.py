@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farewise.functions.text import any_ilike_contains, ilike_contains
-from farewise.operators.ordering import asc, desc, rank_small
+from farewise.operators.ordering import asc, desc, rank_small, with_position
 
 #: Columns the offer list may be sorted by; anything else sorts by price.
 SORTABLE = ("price", "depart_ts", "duration_min", "collected_date", "stops")
@@ -24,6 +24,9 @@ SORTABLE = ("price", "depart_ts", "duration_min", "collected_date", "stops")
 DEFAULT_LIMIT = 20
 MAX_LIMIT = 100
 SEARCH_LIMIT = 50
+#: Deepest page end served by a top-k (each task keeps this many rows); deeper
+#: pages number the whole filtered list with distributed positions instead.
+TOP_K_DEPTH = 10_000
 
 LIST_COLUMNS = ["id", "destination", "city", "country", "price", "trip_type", "stops",
                 "duration_min", "depart_ts", "collected_date"]
@@ -83,13 +86,23 @@ def offer_predicate(q: OfferQuery) -> Column:
     return reduce(lambda a, b: a & b, parts, F.lit(True))
 
 
-def list_offers(offers: DataFrame, q: OfferQuery) -> DataFrame:
-    """One page of the filtered list, with the 1-based position of each row."""
+def list_offers(offers: DataFrame, q: OfferQuery, top_k_depth: int = TOP_K_DEPTH) -> DataFrame:
+    """One page of the filtered list, with the 1-based position of each row.
+
+    Shallow pages are a top-k (``orderBy().offset().limit()``). A page ending
+    deeper than ``top_k_depth`` would make every task keep that many rows, so
+    the filtered list is numbered with distributed dense positions and the
+    page's range is kept.
+    """
     key = q.sort_column
     order = [desc(key) if q.descending else asc(key), asc("id")]
     skip = (q.clamped_page - 1) * q.clamped_limit
-    page = (offers.filter(offer_predicate(q)).select(*LIST_COLUMNS)
-            .orderBy(*order).offset(skip).limit(q.clamped_limit))
+    matched = offers.filter(offer_predicate(q)).select(*LIST_COLUMNS)
+    if skip + q.clamped_limit > top_k_depth:
+        numbered = with_position(matched, order, "position")
+        return (numbered.filter(F.col("position").between(skip + 1, skip + q.clamped_limit))
+                .select("position", *LIST_COLUMNS).orderBy("position"))
+    page = matched.orderBy(*order).offset(skip).limit(q.clamped_limit)
     ranked = rank_small(page, order, "_row")
     return ranked.select((F.col("_row") + F.lit(skip)).cast("bigint").alias("position"),
                          *LIST_COLUMNS).orderBy("position")

@@ -98,3 +98,10 @@ def test_heatmap_single_price_and_empty(spark, offers):
     empty = heatmap.fare_heatmap(offers, "nowhere", "oneway", base).collect()
     assert len(empty) == 31 and all(r.day_price is None and r.band == "none" for r in empty)
     assert empty[0].days_with_price == 0
+
+
+def test_deep_pages_use_distributed_positions(offers):
+    q = listing.OfferQuery(trip_type="return", sort="duration_min", order="desc", limit=1, page=3)
+    shallow = listing.list_offers(offers, q).collect()
+    deep = listing.list_offers(offers, q, top_k_depth=0).collect()
+    assert [(r.position, r.id) for r in deep] == [(r.position, r.id) for r in shallow] == [(3, 4)]
