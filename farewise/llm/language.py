@@ -207,7 +207,9 @@ def fit_languages(docs: DataFrame, max_sequences: int = MAX_SEQUENCES) -> Langua
     if not counts:
         return None
     model = LanguageModel.fit(counts)
-    sample = predict_language(labelled.orderBy(F.xxhash64("text")).limit(CALIBRATION_TEXTS), model)
+    order = F.xxhash64("text")
+    last = labelled.select(order.alias("h")).orderBy("h").limit(CALIBRATION_TEXTS).agg(F.max("h")).first()[0]
+    sample = predict_language(labelled.where(order <= last), model)
     own = sample.where("lang = language").groupBy("lang").agg(
         F.percentile("language_entropy", F.lit(CALIBRATION_SHARE)).alias("limit"))
     limits = {r["lang"]: r["limit"] for r in own.collect()}
