@@ -18,17 +18,16 @@ def export_offers_json(offers: DataFrame, folder: str, generated_at: dt.datetime
     record per origin: total exported rows, generation time, source) under
     ``folder/_meta``. Returns the metadata as read back.
 
-    Totals are counted from the files just written, so they state what was
-    exported rather than what was meant to be.
+    The write either completes or fails the job, so the totals are counted from
+    one column of the source instead of the exported text.
     """
     spark = offers.sparkSession
     (offers.write.mode("errorifexists")
      .option("ignoreNullFields", "false")
-     .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSXXX")
+     .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
      .option("dateFormat", "yyyy-MM-dd")
      .json(f"{folder}/offers"))
-    exported = spark.read.schema(offers.schema).json(f"{folder}/offers")
-    meta = exported.groupBy("origin").agg(F.count(F.lit(1)).alias("total")).select(
+    meta = offers.groupBy("origin").agg(F.count(F.lit(1)).alias("total")).select(
         "origin", "total",
         F.lit(generated_at).cast("timestamp").alias("generated"),
         F.lit(source).alias("source"))

@@ -15,12 +15,17 @@ from farewise.functions.text import non_empty, stop_label
 from farewise.operators.fares import PLACE_KEYS
 from farewise.operators.ordering import asc, desc, rank_small, top_k
 
-#: Relative standard deviation for approximate distinct counts (HyperLogLog++).
-APPROX_RSD = 0.01
-#: Counts below this must be exact; estimates under ``RECOUNT_BELOW`` (about
-#: ten standard errors above it) are recounted exactly.
-EXACT_BELOW = 1000
-RECOUNT_BELOW = int(EXACT_BELOW * (1 + 10 * APPROX_RSD))
+#: Size of the distinct-count sketches (2 to this power values): counts are exact
+#: up to about 16,000 and within a few per cent above.
+SKETCH_SIZE = 14
+
+
+def _sketched_count(value: Column) -> Column:
+    """Distinct non-null values by a theta sketch, in the same pass as other aggregates.
+
+    The sketch skips empty text, so every value gets a letter in front.
+    """
+    return F.coalesce(F.theta_sketch_estimate(F.theta_sketch_agg(F.concat(F.lit("v"), value), SKETCH_SIZE)), F.lit(0))
 
 
 def _positive_price():
@@ -53,32 +58,15 @@ def kpi_cards(offers: DataFrame) -> DataFrame:
     return figures.withColumn("min_price_local", local_from_price(F.col("min_price")))
 
 
-def approx_stats_overview(offers: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
-    """Headline figures with HyperLogLog++ distinct counts.
-
-    One pass computes the estimates. A distinct count whose estimate is small
-    is then recounted exactly (its values are few, so the recount's partial
-    aggregation holds little); a large table pays the sketch pass only.
-    """
-    positive = _positive_price()
+def approx_stats_overview(offers: DataFrame) -> DataFrame:
+    """Headline figures with sketched distinct counts, from one scan and one small row per task."""
     carrier = F.when(non_empty(F.col("carrier")), F.col("carrier"))
-    figures = offers.agg(
+    return offers.agg(
         F.count(F.lit(1)).alias("offers"),
-        F.approx_count_distinct(F.col("destination"), rsd).alias("destinations"),
-        F.approx_count_distinct(carrier, rsd).alias("carriers"),
-        F.min(positive).alias("min_price"),
+        _sketched_count(F.col("destination")).alias("destinations"),
+        _sketched_count(carrier).alias("carriers"),
+        F.min(_positive_price()).alias("min_price"),
     )
-    est = figures.first()
-    recount = {}
-    if est["destinations"] < RECOUNT_BELOW:
-        recount["destinations"] = F.count_distinct(F.col("destination"))
-    if est["carriers"] < RECOUNT_BELOW:
-        recount["carriers"] = F.count_distinct(carrier)
-    if not recount:
-        return figures
-    exact = offers.agg(*[expr.alias(name) for name, expr in recount.items()])
-    return figures.drop(*recount).crossJoin(exact).select(
-        "offers", "destinations", "carriers", "min_price")
 
 
 def _continent_offers(offers: DataFrame) -> DataFrame:
@@ -103,19 +91,10 @@ def continent_map(offers: DataFrame) -> DataFrame:
         F.count_distinct(F.col("destination")).alias("destinations"))
 
 
-def approx_continent_map(offers: DataFrame, rsd: float = APPROX_RSD) -> DataFrame:
-    """Per continent: exact lowest price and a HyperLogLog++ destination count,
-    recounted exactly for continents whose estimate is small."""
-    base = _continent_offers(offers)
-    est = base.groupBy("continent").agg(
-        F.min("price").alias("price_min"),
-        F.approx_count_distinct(F.col("destination"), rsd).alias("est"))
-    small = est.filter(F.col("est") < RECOUNT_BELOW).select("continent")
-    exact = (base.join(small, "continent", "left_semi").groupBy("continent")
-             .agg(F.count_distinct(F.col("destination")).alias("exact")))
-    return est.join(exact, "continent", "left").select(
-        "continent", "price_min",
-        F.coalesce(F.col("exact"), F.col("est")).alias("destinations"))
+def approx_continent_map(offers: DataFrame) -> DataFrame:
+    """Per continent: exact lowest price and a sketched destination count, from one scan."""
+    return _continent_offers(offers).groupBy("continent").agg(
+        F.min("price").alias("price_min"), _sketched_count(F.col("destination")).alias("destinations"))
 
 
 def continent_share(offers: DataFrame) -> DataFrame:
