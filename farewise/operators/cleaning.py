@@ -72,8 +72,9 @@ def _reject_reason() -> Column:
                  & F.col("depart_date").isNull())
                 | (~dates.is_missing_date_text(F.col("_raw_arrive_date"))
                    & F.col("arrive_date").isNull()))
-    bad_time = (dates.bad_time_text(F.col("depart_time"))
-                | dates.bad_time_text(F.col("arrive_time")))
+    bad_time = F.lit(False)
+    for name in ("depart_time", "arrive_time"):  # empty text is no time of day either
+        bad_time = bad_time | (F.col(name).isNotNull() & ~dates.is_time_text(F.col(name)))
     raw_cd, raw_ct = F.col("_raw_collected_date"), F.col("_raw_collected_time")
     bad_collected = ((~dates.is_blank_or_null(raw_cd) & F.col("collected_date").isNull())
                      | dates.bad_time_text(raw_ct))

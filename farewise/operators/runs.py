@@ -148,3 +148,42 @@ def run_error_totals(runs: DataFrame, quarantine: DataFrame) -> DataFrame:
         F.coalesce(F.col("quarantined"), F.lit(0)).cast("bigint").alias("quarantined"),
         (F.coalesce(F.col("l.errors"), F.lit(0))
          + F.coalesce(F.col("quarantined"), F.lit(0))).cast("bigint").alias("errors_total"))
+
+
+#: Seconds after which a run without output counts as timed out.
+RUN_SECONDS = 600
+
+
+def close_open_runs(runs: DataFrame, outputs: DataFrame) -> DataFrame:
+    """The run log with rows left at ``running`` closed from the captured output.
+
+    The latest output at or after a row's start decides: success with its item
+    count, or error with the end of its text. Without one, a row times out once
+    the newest output of any run is ten minutes past its start. Outputs are
+    reduced to one per open row before they are joined back.
+    """
+    is_open = F.col("status") == "running"
+    opened = runs.where(is_open).select("log_id", "task_id", "started")
+    latest = F.max(F.struct("captured_at", "output_id", "exit_code", items_in_output(F.col("output")).alias("items"),
+                            F.right("output", F.lit(MESSAGE_WIDTH)).alias("tail")))
+    found = (opened.join(outputs, "task_id").where(F.col("captured_at") >= F.col("started"))
+             .groupBy("log_id").agg(latest.alias("o")))
+    newest = outputs.agg(F.max("captured_at").alias("newest"))  # one row
+    limit = F.col("started") + F.expr(f"interval {RUN_SECONDS} seconds")
+    success = F.col("o.exit_code") == 0
+    items = F.col("o.items").cast("int")
+    tail = F.when(F.col("o.tail") != "", F.col("o.tail"))
+    done, late = is_open & F.col("o").isNotNull(), is_open & F.col("o").isNull() & (limit < F.col("newest"))
+
+    def closed(name: str, with_output: Column, timed_out: Column) -> Column:
+        return F.when(done, with_output).when(late, timed_out).otherwise(F.col(name)).alias(name)
+
+    return runs.join(found, "log_id", "left").join(F.broadcast(newest)).select(
+        "log_id", "task_id", "started",
+        closed("ended", F.col("o.captured_at"), limit),
+        closed("status", F.when(success, "success").otherwise("error"), F.lit("timeout")),
+        closed("collected", F.when(success, items).otherwise(0), F.lit(0)),
+        "inserted",
+        closed("errors", F.when(success, 0).otherwise(1), F.lit(1)),
+        closed("message", F.when(success, F.concat(F.lit("crawl finished: "), items, F.lit(" offers collected and stored")))
+               .otherwise(F.coalesce(tail, F.lit("unknown error"))), F.lit(f"timed out after {RUN_SECONDS // 60} min")))

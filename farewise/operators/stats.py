@@ -134,6 +134,18 @@ def _carrier_groups(offers: DataFrame) -> DataFrame:
     return offers.filter(non_empty(F.col("carrier"))).groupBy("carrier")
 
 
+def route_price_percentiles(offers: DataFrame) -> DataFrame:
+    """Exact 10th, 50th and 90th price percentiles per destination and trip type.
+
+    ``percentile`` keeps a count per distinct price and combines those before the
+    shuffle, so a busy route sends its price list, not its offers.
+    """
+    levels = F.percentile(F.col("price").cast("double"), [0.1, 0.5, 0.9])
+    grouped = offers.where(F.col("price").isNotNull()).groupBy("destination", "trip_type").agg(
+        F.count(F.lit(1)).alias("n"), levels.alias("p"))
+    return grouped.select("destination", "trip_type", "n", *(F.col("p")[i].alias(name) for i, name in enumerate(("p10", "p50", "p90"))))
+
+
 def stats_by_carrier(offers: DataFrame, k: int = 15) -> DataFrame:
     """The ``k`` busiest non-empty carriers with lowest and mean price."""
     grouped = _carrier_groups(offers).agg(

@@ -594,3 +594,15 @@ group by destination
 def observation_freshness_query(spark: SparkSession, folder: str) -> DataFrame:
     """How recently each destination's stored offers were refreshed."""
     return stats.observation_freshness(stored_offers(spark, folder))
+
+
+ROUTE_PRICE_PERCENTILES_SQL = """
+select destination, trip_type, count(*) as n, quantile_cont(cast(price as double), 0.1) as p10,
+       quantile_cont(cast(price as double), 0.5) as p50, quantile_cont(cast(price as double), 0.9) as p90
+from stored_offers where price is not null group by destination, trip_type
+"""
+
+
+def route_price_percentiles_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Price percentiles per destination and trip type, for a range chart that outliers don't distort."""
+    return stats.route_price_percentiles(stored_offers(spark, folder))

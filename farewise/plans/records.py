@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farewise.functions import dates, numbers
-from farewise.operators import cleaning, rollup, upsert
+from farewise.operators import cleaning, history, rollup, upsert
 from farewise.session import new_work_dir
 from farewise.sources import store, versions
 from farewise.sources.tables import offer_records, stored_offers
@@ -93,7 +93,7 @@ classified1 as (
          when (not {_missing_date('raw_depart')} and {_date_prefix('raw_depart')} is null)
            or (not {_missing_date('raw_arrive')} and {_date_prefix('raw_arrive')} is null)
            then 'bad_date'
-         when {_bad_time('depart_time')} or {_bad_time('arrive_time')} then 'bad_time'
+         when not regexp_matches(depart_time, '{_TIME}') or not regexp_matches(arrive_time, '{_TIME}') then 'bad_time'
          when (raw_cd is not null and raw_cd <> '' and {_date_prefix('raw_cd')} is null)
            or {_bad_time('raw_ct')} then 'bad_collected'
     end as reason
@@ -299,3 +299,33 @@ from r where k = 1 and previous_price - price_min > 0
 def fare_drops_query(spark: SparkSession, folder: str) -> DataFrame:
     """Routes whose lowest accepted fare fell since their previous collection day."""
     return rollup.fare_drops(cleaning.accepted_offers(offer_records(spark, folder)))
+
+
+LOWEST_FARE_HISTORY_SQL = f"""
+with accepted as ({CLEAN_OFFER_RECORDS_SQL}),
+daily as (
+  select origin, destination, depart_date, trip_type, collected_date, min(price) as price
+  from accepted where depart_date is not null group by all),
+marked as (
+  select *, coalesce(price <> lag(price) over t, true) as starts from daily
+  window t as (partition by origin, destination, depart_date, trip_type order by collected_date)),
+numbered as (
+  select *, count(*) filter (starts) over (partition by origin, destination, depart_date, trip_type
+                                           order by collected_date) as period from marked),
+periods as (
+  select origin, destination, depart_date, trip_type, period, min(collected_date) as valid_from,
+         min(price) as price, count(*) as days from numbered group by all)
+select origin, destination, depart_date, trip_type, valid_from, cast(lead(valid_from) over t - 1 as date) as valid_to,
+       price, days, cast(price - lag(price) over t as decimal(11,2)) as change
+from periods window t as (partition by origin, destination, depart_date, trip_type order by period)
+"""
+
+
+def lowest_fare_history_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Periods of unchanged lowest fare of every trip, from all accepted observations."""
+    return history.lowest_fare_history(cleaning.accepted_offers(offer_records(spark, folder)))
+
+
+def fare_forecast_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Expected prices of the newest observations, for buy-or-wait advice."""
+    return history.fare_forecast(cleaning.accepted_offers(offer_records(spark, folder)))

@@ -108,3 +108,35 @@ def run_reconciliation_query(spark: SparkSession, folder: str) -> DataFrame:
         cleaning.distinct_records(offer_records(spark, folder)))
     return runs.run_reconciliation(run_log(spark, folder), crawl_output(spark, folder), tagged,
                                    classified)
+
+
+CLOSE_OPEN_RUNS_SQL = r"""
+with o as (
+  select r.log_id, c.*,
+         cast(coalesce(nullif(regexp_extract(output, 'item_scraped_count[''"]?\s*[:=]\s*(\d+)', 1), ''),
+                       nullif(regexp_extract(output, 'Scraped (\d+) items', 1), ''), '0') as int) as items,
+         row_number() over (partition by r.log_id order by captured_at desc, output_id desc) as k
+  from run_log r join crawl_output c on c.task_id = r.task_id and c.captured_at >= r.started
+  where r.status = 'running'),
+x as (
+  select r.*, o.captured_at, o.exit_code, o.items, o.output,
+         r.status = 'running' and o.log_id is not null as done,
+         r.status = 'running' and o.log_id is null
+           and r.started + interval 600 second < (select max(captured_at) from crawl_output) as late
+  from run_log r left join o on o.log_id = r.log_id and o.k = 1)
+select log_id, task_id, started,
+       case when done then captured_at when late then started + interval 600 second else ended end as ended,
+       case when done and exit_code = 0 then 'success' when done then 'error' when late then 'timeout' else status end as status,
+       case when done and exit_code = 0 then items when done or late then 0 else collected end as collected,
+       inserted,
+       case when done and exit_code = 0 then 0 when done or late then 1 else errors end as errors,
+       case when done and exit_code = 0 then 'crawl finished: ' || items || ' offers collected and stored'
+            when done then coalesce(nullif(right(output, 500), ''), 'unknown error')
+            when late then 'timed out after 10 min' else message end as message
+from x
+"""
+
+
+def close_open_runs_query(spark: SparkSession, folder: str) -> DataFrame:
+    """The run log with runs left open closed from the crawler's captured output."""
+    return runs.close_open_runs(run_log(spark, folder), crawl_output(spark, folder))
