@@ -97,7 +97,7 @@ def classify_records(records: DataFrame) -> DataFrame:
         numbers.number_text_to_double(F.col("price")).alias("_price_dbl"),
         numbers.number_text_to_decimal(F.col("price")).alias("_price_dec"))
     price_dbl, price_dec = F.col("_price_dbl"), F.col("_price_dec")
-    extra = [c for c in ("_copies",) if c in records.columns]
+    extra = [c for c in records.columns if c.startswith("_")]
     typed = parsed.select(
         "record_id", "run_id", "landed_at", "offer_key",
         _code("origin").alias("origin"),

@@ -1,36 +1,28 @@
 """Flattened response offers shaped as landed offer records.
 
-The collection job sends offers flattened from responses through the same
-cleaning as landed flat records, so both are turned into the record layout
-(raw text columns) first. Each flattened offer gets a negative record id made
-from its endpoint, response id and position, so it never collides with a
-landed record id and keeps a stable order among offers landed at the same
-time.
+Offers flattened from responses go through the same cleaning as landed flat
+records, so both are turned into the record layout (raw text columns) first,
+with columns that state their order: ``_kind`` (search, quote, flat record),
+``_id`` (of the response or record) and ``_item`` (position in the response).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farewise.operators import responses
 
 #: Currency of flattened prices.
 BASE_CURRENCY = "USD"
-#: Positions reserved per response in a derived record id.
-ITEMS_PER_RESPONSE = 100_000
+#: Kinds of landed offers, in the order in which those landed together apply.
+SEARCH, QUOTE, RECORD = 0, 1, 2
 
 
-def derived_record_id(endpoint_bit: int, response_id: Column, item_index: Column) -> Column:
-    slot = response_id.cast("long") * F.lit(2) + F.lit(endpoint_bit)
-    return -(slot * F.lit(ITEMS_PER_RESPONSE) + item_index.cast("long") + F.lit(1))
-
-
-def _as_records(offers: DataFrame, endpoint_bit: int) -> DataFrame:
+def _as_records(offers: DataFrame, kind: int) -> DataFrame:
     arrive = F.col("arrive_date") if "arrive_date" in offers.columns else F.lit(None)
     return offers.select(
-        derived_record_id(endpoint_bit, F.col("response_id"), F.col("item_index"))
-        .alias("record_id"),
+        F.col("response_id").alias("record_id"),
         "run_id", F.col("collected_at").alias("landed_at"), "offer_key", "origin",
         "destination", F.lit(None).cast("string").alias("origin_city"), "city", "country",
         "continent", "depart_date", arrive.cast("string").alias("arrive_date"),
@@ -43,7 +35,7 @@ def _as_records(offers: DataFrame, endpoint_bit: int) -> DataFrame:
         "trip_type",
         F.date_format("collected_at", "yyyy-MM-dd").alias("collected_date"),
         F.date_format("collected_at", "HH:mm:ss").alias("collected_time"),
-        "source")
+        "source", F.lit(kind).alias("_kind"), F.col("response_id").alias("_id"), F.col("item_index").alias("_item"))
 
 
 def response_records(search: DataFrame, quote: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -52,6 +44,11 @@ def response_records(search: DataFrame, quote: DataFrame, catalog: DataFrame) ->
     Offer fields and details come from the same parsed, exploded items, so each
     body is parsed once and nothing is joined back.
     """
-    s = _as_records(responses.search_offers_with_details(search, catalog), 0)
-    q = _as_records(responses.quote_offers_with_details(quote, catalog), 1)
+    s = _as_records(responses.search_offers_with_details(search, catalog), SEARCH)
+    q = _as_records(responses.quote_offers_with_details(quote, catalog), QUOTE)
     return s.unionByName(q)
+
+
+def flat_records(records: DataFrame) -> DataFrame:
+    """Landed flat records with the same order columns."""
+    return records.withColumns({"_kind": F.lit(RECORD), "_id": F.col("record_id"), "_item": F.lit(0)})

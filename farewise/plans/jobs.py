@@ -1,4 +1,4 @@
-"""Maintenance jobs: export, stepwise-mean replay, scheduled refresh and rebuild."""
+"""Maintenance jobs: export and stepwise-mean replay."""
 
 from __future__ import annotations
 
@@ -7,11 +7,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farewise.operators import cleaning, export, items, replay, responses, rollup, runs, upsert
+from farewise.operators import cleaning, export, replay, rollup
 from farewise.session import new_work_dir
-from farewise.sources import store, versions
-from farewise.sources.tables import (destination_catalog, offer_records, quote_responses,
-                                     run_log, search_responses, stored_offers)
+from farewise.sources import versions
+from farewise.sources.tables import offer_records, stored_offers
 
 EXPORT_OFFERS_JSON_SQL = """
 select origin, count(*) as total, 'stored_offers' as source from stored_offers group by origin
@@ -45,106 +44,3 @@ def destination_rollup_replay_query(spark: SparkSession, folder: str) -> DataFra
         "destination", F.col("price_mean").alias("mean_exact"))
     return stepwise.join(means, "destination").select("destination", "n", "mean_stepwise",
                                                       "mean_exact")
-
-
-def _landed_records(spark: SparkSession, folder: str, run_id: str | None = None) -> DataFrame:
-    """Landed flat records plus offers flattened from responses, in one layout."""
-    search, quote = search_responses(spark, folder), quote_responses(spark, folder)
-    records = offer_records(spark, folder)
-    if run_id is not None:
-        search = search.filter(F.col("run_id") == run_id)
-        quote = quote.filter(F.col("run_id") == run_id)
-        records = records.filter(F.col("run_id") == run_id)
-    flattened = items.response_records(search, quote, destination_catalog(spark, folder))
-    return records.unionByName(flattened.select(*records.columns))
-
-
-def rebuild_stored_offers_query(spark: SparkSession, folder: str) -> DataFrame:
-    """Rebuild the keyed table and the roll-up from every landed response and record.
-
-    Records are applied in (landed_at, record_id) order from an empty table.
-    The merge is independent of how the input is split, so replaying the runs
-    one by one in collection order and applying everything in one batch give
-    the same table; the job does the latter (one shuffle). Both results are
-    committed as the first version of their tables.
-    """
-    work = new_work_dir(spark, "rebuild")
-    cleaned = cleaning.accepted_offers(_landed_records(spark, folder),
-                                       keep_origin_city=True).checkpoint(eager=True)
-    empty = spark.createDataFrame([], stored_offers(spark, folder).schema)
-    table = upsert.upsert_offers(empty, cleaned)
-    path = versions.commit_version(table, f"{work}/stored_offers")
-    versions.commit_version(rollup.rollup_state(cleaned), f"{work}/destination_rollup")
-    return spark.read.parquet(path).select(*upsert.STORED_COLUMNS)
-
-
-def latest_run_id(runs_df: DataFrame) -> str | None:
-    """Task id of the most recently started run-log row (ties: highest log id)."""
-    row = runs_df.agg(F.max(F.struct("started", "log_id", "task_id")).alias("r")).first()
-    return row["r"]["task_id"] if row and row["r"] else None
-
-
-def collection_refresh(spark: SparkSession, folder: str, run_id: str | None = None,
-                       previous_rollup: DataFrame | None = None) -> DataFrame:
-    """One scheduled collection run, end to end.
-
-    Opens a run-log row, flattens the run's landed responses, cleans them with
-    the run's landed records, upserts into the stored table, merges the run's
-    roll-up into the previous roll-up state, and closes the row with the
-    counts. ``previous_rollup`` is the roll-up state table as the last run left
-    it; without one it is derived from the records landed before this run.
-    Each table change is a committed version under the job's folder; the
-    run-log row is committed open before the work and closed after it, so an
-    interrupted run stays visible as running. Returns the closed row.
-    """
-    work = new_work_dir(spark, "refresh")
-    log = run_log(spark, folder)
-    run_id = run_id or latest_run_id(log)
-    started = (search_responses(spark, folder).filter(F.col("run_id") == run_id)
-               .agg(F.min("landed_at")).first()[0]) or dt.datetime(1970, 1, 1)
-    next_log = (log.agg(F.max("log_id")).first()[0] or 0) + 1
-    opened = spark.createDataFrame(
-        [(next_log, run_id, started, None, "running", 0, 0, 0, None)], log.schema)
-    versions.commit_version(log.unionByName(opened), f"{work}/run_log")
-
-    landed = _landed_records(spark, folder, run_id)
-    classified = cleaning.classify_records(cleaning.distinct_records(landed)).checkpoint(
-        eager=True)
-    cleaned = (classified.filter(F.col("status") == cleaning.STATUS_ACCEPTED)
-               .select(*cleaning.CLEAN_COLUMNS, "origin_city"))
-    store.write_side_table(
-        classified.filter(F.col("status") != cleaning.STATUS_ACCEPTED)
-        .select("record_id", "run_id", "status", "reason", "destination", "price"),
-        f"{work}/rejected")
-    table = upsert.upsert_offers(stored_offers(spark, folder), cleaned)
-    table_path = versions.commit_version(table, f"{work}/stored_offers")
-
-    if previous_rollup is None:
-        earlier = cleaning.accepted_offers(
-            offer_records(spark, folder).filter(F.col("landed_at") < F.lit(started)))
-        previous_rollup = rollup.rollup_state(earlier)
-    merged = rollup.merge_states(previous_rollup, rollup.rollup_state(cleaned))
-    versions.commit_version(merged, f"{work}/destination_rollup")
-
-    bad = responses.quarantined(
-        search_responses(spark, folder).filter(F.col("run_id") == run_id),
-        quote_responses(spark, folder).filter(F.col("run_id") == run_id))
-    quarantine = store.write_side_table(bad, f"{work}/quarantine")
-    flattened = classified.filter(F.col("record_id") < 0).count()
-    accepted = cleaned.count()
-    errors = quarantine.count()
-    ended = (search_responses(spark, folder).filter(F.col("run_id") == run_id)
-             .agg(F.max("landed_at")).first()[0]) or started
-    rows = spark.read.parquet(table_path).count()
-    message = (f"flattened {flattened} offers, accepted {accepted} records, "
-               f"table holds {rows} rows, {errors} unreadable responses")
-    closed = spark.createDataFrame(
-        [(next_log, run_id, started, ended, "success", int(flattened), 0, int(errors),
-          message[:runs.MESSAGE_WIDTH])], log.schema)
-    versions.commit_version(log.unionByName(closed), f"{work}/run_log")
-    return closed
-
-
-def collection_refresh_query(spark: SparkSession, folder: str) -> DataFrame:
-    """Run the scheduled refresh for the most recent collection run."""
-    return collection_refresh(spark, folder)

@@ -22,6 +22,7 @@ TABLES = (
     "stored_offers",
     "run_log",
     "crawl_output",
+    "stored_rollup",
 )
 
 
@@ -62,3 +63,7 @@ def run_log(spark: SparkSession, folder: str) -> DataFrame:
 
 def crawl_output(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "crawl_output")
+
+
+def stored_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    return read_table(spark, folder, "stored_rollup")

@@ -10,8 +10,9 @@ from decimal import ROUND_HALF_UP, Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from farewise.operators import cleaning, export, replay, rollup, upsert
-from farewise.plans import records
+from farewise.operators import cleaning, export, items, replay, rollup, upsert
+from farewise.plans import records, refresh
+from farewise.session import new_work_dir
 from farewise.sources import tables as T
 from farewise.streaming import offers as stream_offers
 from farewise.streaming.common import table_stream
@@ -228,20 +229,70 @@ def test_stream_ingest_resumes_without_loss_or_repeat(spark, sf001):
     assert bad.count() == R.quarantined(search, quote).count()
 
 
-def test_rebuild_gives_dense_ids_and_unique_keys(spark, sf0001):
-    from farewise.plans import jobs
-    table = jobs.rebuild_stored_offers_query(spark, sf0001).cache()
+def test_rebuild_gives_dense_ids_in_collection_order(spark, sf0001):
+    state = new_work_dir(spark, "test-rebuild")
+    refresh.rebuild(spark, sf0001, state)
+    table = refresh.current(spark, state, "stored_offers").cache()
     n = table.count()
     ids = table.agg(F.min("id"), F.max("id"), F.countDistinct("id")).first()
     assert (ids[0], ids[1], ids[2]) == (1, n, n)
     keyed = table.filter("offer_key is not null")
     assert keyed.select("offer_key").distinct().count() == keyed.count()
-    first = keyed.orderBy("id").select("created_at").collect()
-    assert all(a.created_at <= b.created_at for a, b in zip(first, first[1:]))
-
-
-def test_refresh_closes_its_run_row(spark, sf0001):
-    from farewise.plans import jobs
-    row = jobs.collection_refresh_query(spark, sf0001).collect()
-    assert len(row) == 1 and row[0].status == "success" and row[0].ended >= row[0].started
-    assert row[0].log_id == T.run_log(spark, sf0001).agg(F.max("log_id")).first()[0] + 1
+    first = [r[0] for r in table.orderBy("id").select("_first_landed").collect()]
+    assert first == sorted(first)
+
+
+def _state_rows(spark, state):
+    offers = refresh.current(spark, state, "stored_offers").drop("id", "_first_rid", "_last_rid")
+    return normalise_rows(offers.collect()), normalise_rows(
+        rollup.rollup_view(refresh.current(spark, state, "destination_rollup")).collect())
+
+
+def test_refreshes_with_late_records_equal_a_rebuild(spark, sf0001, monkeypatch):
+    whole, parts = new_work_dir(spark, "test-rebuild"), new_work_dir(spark, "test-refresh")
+    refresh.rebuild(spark, sf0001, whole)
+    landed = (T.search_responses(spark, sf0001), T.quote_responses(spark, sf0001), T.destination_catalog(spark, sf0001),
+              T.offer_records(spark, sf0001))
+    times = [r[0] for r in landed[3].select("landed_at").distinct().orderBy("landed_at").collect()]
+    log = T.run_log(spark, sf0001)
+    refresh.begin_state(parts, T.stored_offers(spark, sf0001).limit(0), refresh.no_rollup(spark), log)
+    first = refresh.refresh(parts, *landed, until=times[len(times) // 2]).first()
+    assert first.status == "success" and first.log_id == log.agg(F.max("log_id")).first()[0] + 1
+
+    def fail(*args):
+        raise ValueError("disk full")
+
+    with monkeypatch.context() as broken:  # after the offers were written, before the roll-up
+        broken.setattr(rollup, "merge_states", fail)
+        with pytest.raises(ValueError, match="disk full"):
+            refresh.refresh(parts, *landed, until=times[-10])
+    failed = refresh.current(spark, parts, "run_log").orderBy(F.desc("log_id")).first()
+    assert (failed.status, failed.message) == ("error", "disk full") and failed.ended is not None
+    refresh.refresh(parts, *landed)  # repeats the failed range
+    refresh.refresh(parts, *landed)  # and takes the rest
+    assert _state_rows(spark, parts) == _state_rows(spark, whole)
+    assert refresh.refresh(parts, *landed).first().collected == 0
+    assert _state_rows(spark, parts) == _state_rows(spark, whole)
+
+
+def test_refresh_continues_the_stored_rollup(spark, sf0001):
+    before = {r.destination: r for r in T.stored_rollup(spark, sf0001).collect()}
+    after = {r.destination: r for r in refresh.successive_refreshes_query(spark, sf0001).collect()}
+    flattened = items.response_records(*(t(spark, sf0001) for t in (T.search_responses, T.quote_responses, T.destination_catalog)))
+    new = {}
+    for r in cleaning.accepted_offers(flattened.drop("_copies")).select("destination", "price").collect():
+        new.setdefault(r.destination, []).append(r.price)
+    assert set(after) == set(before) | set(new)
+    for name, row in after.items():
+        prices, old = new.get(name, []), before.get(name)
+        assert row.n == len(prices) + (old.n if old else 0)
+        total = sum(prices) + (old.price_sum if old else 0)
+        assert row.price_mean == (Decimal(total) / row.n).quantize(Decimal("0.01"), ROUND_HALF_UP)
+        assert row.price_min == min([*prices, *([old.price_min] if old else [])])
+
+
+def test_rollup_mean_is_rounded_once(spark):
+    state = spark.createDataFrame([(Decimal("10050.99"), 10001), (Decimal("10051.00"), 10001), (Decimal("0.05"), 10)],
+                                  "price_sum decimal(38,2), n long")
+    means = state.select(rollup.exact_mean(F.col("price_sum"), F.col("n"))).collect()
+    assert [r[0] for r in means] == [Decimal("1.00"), Decimal("1.00"), Decimal("0.01")]
