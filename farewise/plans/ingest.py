@@ -51,9 +51,9 @@ def quote_details_query(spark: SparkSession, folder: str) -> DataFrame:
 def quarantine_bad_responses_query(spark: SparkSession, folder: str) -> DataFrame:
     """Write the quarantine side table and the per-run error totals; return the quarantine."""
     work = new_work_dir(spark, "quarantine")
-    bad = responses.quarantine_with_run_counts(search_responses(spark, folder),
-                                               quote_responses(spark, folder))
-    stored = store.write_side_table(bad, f"{work}/quarantine")
+    bad = store.write_side_table(responses.quarantined(search_responses(spark, folder), quote_responses(spark, folder)),
+                                 f"{work}/unreadable")
+    stored = store.write_side_table(responses.with_run_counts(bad), f"{work}/quarantine")
     store.write_side_table(runs.run_error_totals(run_log(spark, folder), stored),
                            f"{work}/run_errors")
     return stored

@@ -98,9 +98,9 @@ def refresh(state: str, search: DataFrame, quote: DataFrame, catalog: DataFrame,
         if records is not None:
             offers = offers.unionByName(items.flat_records(records.where(new)))
         batches.write_batch(cleaning.classify_records(cleaning.distinct_records(offers)), f"{state}/classified", number)
-        classified = spark.read.parquet(batches.committed_batches(spark, f"{state}/classified")[number])
+        classified = batches.read_batch(spark, f"{state}/classified", number)
         batches.write_batch(responses.quarantined(search, quote), f"{state}/quarantine", number)
-        errors = spark.read.parquet(batches.committed_batches(spark, f"{state}/quarantine")[number]).count()
+        errors = batches.read_batch(spark, f"{state}/quarantine", number).count()
         cleaned = in_collection_order(classified, number * NUMBERS_PER_REFRESH)
         if versions.latest_number(spark, f"{state}/stored_offers") < number:
             versions.commit_version(upsert.upsert_offers(current(spark, state, "stored_offers"), cleaned, keep_order=True),

@@ -8,6 +8,7 @@ from farewise.plans import dashboards as d
 from tests.conftest import assert_same_rows
 
 CASES = [
+    ("route_price_percentiles", d.route_price_percentiles_query, d.ROUTE_PRICE_PERCENTILES_SQL, False),
     ("best_fares", d.best_fares_query, d.BEST_FARES_SQL, True),
     ("best_fares_ranked", d.best_fares_ranked_query, d.BEST_FARES_RANKED_SQL, True),
     ("destination_cards", d.destination_cards_query, d.DESTINATION_CARDS_SQL, True),

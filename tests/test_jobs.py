@@ -72,6 +72,21 @@ def _publish(paths, landing, upto):
                     os.link(os.path.join(src, name), dst)
 
 
+def test_new_checkpoint_on_old_state_loses_and_repeats_nothing(spark, sf0001):
+    landing, paths, schema = _landing_with_runs(spark, sf0001, copies_into_last=0)
+    work = tempfile.mkdtemp(prefix="farewise-stream-")
+    stored, records_df = T.stored_offers(spark, sf0001), T.offer_records(spark, sf0001)
+    for checkpoint, upto in (("one", 1), ("two", len(paths))):
+        _publish(paths, landing, upto)
+        stream = table_stream(spark, landing, "offer_records-*.parquet", schema)
+        table = stream_offers.stream_upsert(spark, stream, stored, f"{work}/offers", f"{work}/rejected", f"{work}/{checkpoint}-a")
+        rolled = stream_offers.stream_rollup(spark, stream, f"{work}/rollup", f"{work}/seen", f"{work}/{checkpoint}-b")
+    cleaned = cleaning.accepted_offers(records_df, keep_origin_city=True)
+    cols = [c for c in upsert.STORED_COLUMNS if c != "id"]
+    assert normalise_rows(table.select(*cols).collect()) == normalise_rows(upsert.upsert_offers(stored, cleaned).select(*cols).collect())
+    assert normalise_rows(rolled.collect()) == normalise_rows(rollup.destination_rollup(cleaned).collect())
+
+
 def test_stream_upsert_survives_restart_and_replay(spark, sf001):
     landing, paths, schema = _landing_with_runs(spark, sf001)
     work = tempfile.mkdtemp(prefix="farewise-stream-")
@@ -86,7 +101,7 @@ def test_stream_upsert_survives_restart_and_replay(spark, sf001):
     run()
     _publish(paths, landing, len(paths))
     final = run()
-    handler = stream_offers.upsert_handler(spark, state, rejects)
+    handler = stream_offers.upsert_handler(spark, state, rejects, ckpt)
     handler(T.offer_records(spark, sf001).limit(50), 0)  # an old batch id: already applied
     final = spark.read.parquet(stream_offers.versions.latest_version(spark, state))
     batch = upsert.upsert_offers(stored, cleaning.accepted_offers(T.offer_records(spark, sf001),
@@ -113,7 +128,7 @@ def test_stream_rollup_counts_each_record_once(spark, sf001):
     run()
     _publish(paths, landing, len(paths))
     run()
-    handler = stream_offers.rollup_handler(spark, state, seen)
+    handler = stream_offers.rollup_handler(spark, state, seen, ckpt)
     handler(T.offer_records(spark, sf001), 1)  # replay of an applied batch changes nothing
     got = rollup.rollup_view(spark.read.parquet(
         stream_offers.versions.latest_version(spark, state)))

@@ -105,3 +105,22 @@ def test_deep_pages_use_distributed_positions(offers):
     shallow = listing.list_offers(offers, q).collect()
     deep = listing.list_offers(offers, q, top_k_depth=0).collect()
     assert [(r.position, r.id) for r in deep] == [(r.position, r.id) for r in shallow] == [(3, 4)]
+
+
+@pytest.mark.parametrize(("query", "want"), [
+    ({"continent": "ASI"}, [3, 4]), ({"continent": "a_ia"}, [3, 4]), ({"carrier": "blue"}, [2, 4]), ({"carrier": "%wing"}, [2]),
+    ({"stops": 0}, [1, 5]), ({"stops": 2, "carrier": "blue"}, [4]), ({"continent": "asia", "stops": 1}, [3]), ({"carrier": "none"}, [])])
+def test_continent_carrier_and_stops_filters(spark, query, want):
+    rows = [offer(1, "A", "a", "a", "1", continent="Europe"), offer(2, "B", "b", "b", "2", stops=1, carrier="BLUE wings", continent="Africa"),
+            offer(3, "C", "c", "c", "3", stops=1, continent="Asia"), offer(4, "D", "d", "d", "4", stops=2, carrier="Blue", continent="asia minor"),
+            offer(5, "E", "e", "e", "5", carrier=None, continent=None)]
+    table = spark.createDataFrame(rows, SCHEMA)
+    assert ids(listing.list_offers(table, listing.OfferQuery(**query))) == want
+    assert listing.list_offers_pagination(table, listing.OfferQuery(**query)).first().total == len(want)
+
+
+@pytest.mark.parametrize(("sort", "order", "want"), [
+    ("depart_ts", "asc", [6, 7, 1, 2, 3, 4, 5]), ("depart_ts", "desc", [5, 1, 2, 3, 4, 6, 7]), ("stops", "asc", [1, 2, 3, 4, 5, 6, 7]),
+    ("collected_date", "desc", [1, 2, 3, 4, 5, 6, 7]), ("price", "desc", [4, 1, 2, 3, 5, 6, 7])])
+def test_sort_columns(offers, sort, order, want):
+    assert ids(listing.list_offers(offers, listing.OfferQuery(sort=sort, order=order))) == want

@@ -8,9 +8,11 @@ import pytest
 
 from farewise.operators import runs
 from farewise.plans import runlog as q
-from tests.conftest import assert_same_rows
+from farewise.sources.tables import crawl_output, run_log
+from tests.conftest import assert_same_rows, spark_rows
 
 CASES = [
+    ("close_open_runs", q.close_open_runs_query, q.CLOSE_OPEN_RUNS_SQL, False),
     ("run_log_view", q.run_log_view_query, q.RUN_LOG_VIEW_SQL, False),
     ("recent_runs", q.recent_runs_query, q.RECENT_RUNS_SQL, True),
     ("last_run_banner", q.last_run_banner_query, q.LAST_RUN_BANNER_SQL, False),
@@ -62,3 +64,9 @@ def test_item_counts_from_text(spark):
     df = spark.createDataFrame(texts, "output_id long, task_id string, attempt int, output string")
     got = {r.output_id: r.items for r in runs.run_item_counts(df).collect()}
     assert got == {1: 12, 2: 7, 3: 5, 4: 0, 5: 0}
+
+
+def test_closing_runs_twice_changes_nothing(spark, sf001):
+    outputs = crawl_output(spark, sf001)
+    once = runs.close_open_runs(run_log(spark, sf001), outputs)
+    assert spark_rows(runs.close_open_runs(once, outputs)) == spark_rows(once)
