@@ -1,9 +1,9 @@
 """Calendar heatmap of the lowest fare per departure day.
 
 The matching offers (optionally cut to the ``cap`` cheapest, a top-k) are
-reduced to one price per departure day; a 31-day calendar spine is generated
-from the base date and left-joined to those days, and the day scale (lowest,
-highest, count) is a single-row aggregate cross-joined onto the spine.
+reduced to one price per departure day, and those to a single row: the scale
+(lowest, highest, count) and a map from day to price. A 31-day calendar made
+from the base date looks its days up there, so the offers are scanned once.
 """
 
 from __future__ import annotations
@@ -37,7 +37,8 @@ def fare_heatmap(offers: DataFrame, text: str, trip_type: str, base_date: dt.dat
             .filter(F.col("d").isNotNull() & F.col("price").isNotNull() & (F.col("price") != 0))
             .groupBy("d").agg(F.min("price").alias("day_price")))
     scale = days.agg(F.min("day_price").alias("lo"), F.max("day_price").alias("hi"),
-                     F.count(F.lit(1)).cast("int").alias("days_with_price"))
+                     F.count(F.lit(1)).cast("int").alias("days_with_price"),
+                     F.map_from_entries(F.collect_list(F.struct("d", "day_price"))).alias("prices"))
     base = F.lit(base_date)
     spine = spark.range(FIRST_DAY, LAST_DAY + 1).select(
         F.date_add(base, F.col("id").cast("int")).alias("day"))
@@ -53,8 +54,8 @@ def fare_heatmap(offers: DataFrame, text: str, trip_type: str, base_date: dt.dat
                  .when(F.col("ratio") < LOW_BELOW, 0.5 + 1.5 * F.col("ratio"))
                  .when(F.col("ratio") < MID_BELOW, 0.5 + F.col("ratio"))
                  .otherwise(0.5 + 0.8 * F.col("ratio")))
-    joined = (spine.join(days, spine["day"] == days["d"], "left")
-              .crossJoin(F.broadcast(scale)))
+    joined = (spine.crossJoin(F.broadcast(scale))
+              .withColumn("day_price", F.try_element_at("prices", F.col("day"))))
     return (joined.withColumn("ratio", ratio)
             .select("day", "day_price", "lo", "hi", "ratio", band.alias("band"),
                     intensity.alias("intensity"),

@@ -58,3 +58,7 @@ def test_flattening_parses_each_body_once(spark, sf001):
     df = ingest.itinerary_details_query(spark, sf001)
     plan = plan_text(df)
     assert plan.count("parseJson(") == 1
+
+
+def test_heatmap_scans_the_offers_once(spark, sf001):
+    assert plan_text(dashboards.fare_heatmap_query(spark, sf001)).count("FileScan parquet") == 1
