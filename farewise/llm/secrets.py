@@ -9,9 +9,10 @@ trigram are searched for in every text.
 
 from __future__ import annotations
 
+import re
 import re._parser as patterns
 from dataclasses import dataclass
-from itertools import product
+from itertools import groupby, product
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -98,9 +99,15 @@ def trigram_query(pattern: str) -> list[list[frozenset[str]]]:
 
 
 def trigram_postings(docs: DataFrame, trigrams: list[str], id_col: str = "doc_id") -> DataFrame:
-    """The inverted index: one row (trigram, id) per document that holds the trigram."""
-    lower = F.lower(F.col("text"))
-    held = F.array_compact(F.array(*(F.when(lower.contains(t), F.lit(t)) for t in trigrams)))
+    """The inverted index: one row (trigram, id) per document that holds the trigram.
+
+    One look-ahead pattern finds all of them, overlapping ones too, in a single
+    pass; it branches on the first character.
+    """
+    branches = [re.escape(first) + "(?:" + "|".join(re.escape(t[1:]) for t in same) + ")"
+                for first, same in groupby(sorted(trigrams), key=lambda t: t[0])]
+    pattern = f"(?s)(?=({'|'.join(branches)}))."
+    held = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(pattern), F.lit(1)))
     return docs.select(F.explode(held).alias("trigram"), F.col(id_col).alias("id"))
 
 
