@@ -140,6 +140,21 @@ def test_languages_of_odd_texts(spark):
     assert {r["language"] for r in language.predict_language(odd, None).collect()} == {"und"}
 
 
+def test_rare_letter_sequences_count_in_full(spark):
+    draw = random.Random(5)
+    rows = [("".join(draw.choices(letters, k=60)), lang) for lang, letters in (("en", "abcde "), ("zh", "".join(map(chr, range(0x4e00, 0x4e40)))))
+            for _ in range(30)]
+    rows += [rows[0], ("zz " * 500_000, "en")]
+    docs = spark.createDataFrame(rows, "text string, lang string")
+    odd = docs.select("text").union(spark.createDataFrame([(None,), ("",), ("abq 丁丂 q",), ("12",)], "text string"))
+    whole, cut = language.fit_languages(docs), language.fit_languages(docs, shared_values=20)
+    assert whole.whole and not cut.whole
+    assert np.allclose(whole.limits, cut.limits, rtol=1e-5)
+    wanted, found = (sorted(map(tuple, language.predict_language(odd, m).collect()), key=repr) for m in (whole, cut))
+    assert [r[:2] for r in found] == [r[:2] for r in wanted]
+    assert np.allclose([r[2:4] for r in found], [r[2:4] for r in wanted], rtol=1e-4)
+
+
 def test_held_out_documents_get_their_quality(spark, sf001):
     found = quality.document_quality_query(spark, sf001).join(read_table(spark, sf001, "labels"), "doc_id").where("held_out")
     right, total = found.agg(F.sum((F.col("quality") == F.col("predicted")).cast("int")), F.count("*")).first()
