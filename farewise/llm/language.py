@@ -31,8 +31,8 @@ from farewise.sources.tables import read_table
 ORDER, DISCOUNT = 4, 0.75
 #: Probabilities that each worker holds; models with more leave the rarer sequences in stored tables.
 SHARED_VALUES = 1 << 22
-#: Training texts scored to set the doubt limit, and the share of them within it.
-CALIBRATION_TEXTS, CALIBRATION_SHARE = 2000, 0.995
+#: Share of a language's recognised training texts that its doubt limit lets pass.
+CALIBRATION_SHARE = 0.995
 _BYTES, _SPACE = 1 << 20, 32
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
@@ -256,13 +256,11 @@ def fit_languages(docs: DataFrame, shared_values: int = SHARED_VALUES) -> Langua
           for i, language in enumerate(languages)))
     stored = StoredChances.fit(materialise(counts, "letter-counts"), len(languages))
     model = LanguageModel.load(languages, stored, shared_values)
-    order = F.xxhash64("text")
-    last = labelled.select(order.alias("h")).orderBy("h").limit(CALIBRATION_TEXTS).agg(F.max("h")).first()[0]
-    sample = predict_language(labelled.where(order <= last), model)
-    own = sample.where("lang = language").groupBy("lang").agg(
-        F.percentile("language_entropy", F.lit(CALIBRATION_SHARE)).alias("limit"))
+    own = predict_language(labelled, model).where("lang = language").groupBy("lang").agg(
+        F.percentile_approx("language_entropy", CALIBRATION_SHARE, 10_000).alias("limit"))
     limits = {r["lang"]: r["limit"] for r in own.collect()}
-    model.limits = np.array([limits.get(language, np.inf) for language in model.languages])
+    # a language that none of its own texts is recognised as is always doubtful
+    model.limits = np.array([limits.get(language, -np.inf) for language in model.languages])
     return model
 
 

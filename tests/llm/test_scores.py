@@ -155,6 +155,13 @@ def test_rare_letter_sequences_count_in_full(spark):
     assert np.allclose([r[2:4] for r in found], [r[2:4] for r in wanted], rtol=1e-4)
 
 
+def test_rare_languages_have_a_doubt_limit(spark):
+    rows = [(f"{'abcdefghij'[i % 10]} common words {'x' * (i % 7)}", "common") for i in range(6000)]
+    rows += [(chr(0x4e00 + 9 * i) * 5 + chr(0x4e01 + 9 * i) * 4, f"rare{i}") for i in range(8)]
+    model = language.fit_languages(spark.createDataFrame(rows, "text string, lang string"))
+    assert len(model.limits) == 9 and np.isfinite(model.limits).all()
+
+
 def test_held_out_documents_get_their_quality(spark, sf001):
     found = quality.document_quality_query(spark, sf001).join(read_table(spark, sf001, "labels"), "doc_id").where("held_out")
     right, total = found.agg(F.sum((F.col("quality") == F.col("predicted")).cast("int")), F.count("*")).first()
