@@ -1,10 +1,10 @@
 """Text quality by nearest labelled neighbours in a latent-semantic space.
 
-Texts become counts of hashed trigrams of character classes and of repeated
-words, weighted by rarity and projected on the leading directions of a labelled
-sample. Every document is
-compared with every vector of that sample; the nearest ones vote with their
-cosine as weight.
+Texts become counts of hashed words, weighted by their rarity among all
+documents and projected on the leading directions of a labelled sample. The shape
+of a text, trigrams of character classes and repeated words, is projected likewise
+and added. Every document is compared with every vector of that sample; the
+nearest ones vote with their cosine as weight.
 """
 
 from __future__ import annotations
@@ -19,11 +19,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
 from farewise.llm.storage import bound_batches
-from farewise.llm.words import text_bytes, word_hashes
+from farewise.llm.words import mix, text_bytes, word_hashes
 from farewise.sources.tables import read_table
 
 #: Hashed trigram features, latent dimensions, and voting neighbours.
 FEATURES, DIMENSIONS, NEIGHBOURS = 1024, 48, 15
+#: Hashed words. Scripts without spaces count by pairs of letters as well.
+WORDS = 1 << 16
 #: Labelled documents the model keeps at most; this bounds what is broadcast.
 MAX_LABELLED = 4000
 #: Documents from this score on are kept.
@@ -68,6 +70,76 @@ def text_features(texts: pa.Array) -> Iterator[np.ndarray]:
         row = last
 
 
+@dataclass
+class WordCounts:
+    """Hashed words of some texts: those of row i are at ``at[i]`` to ``at[i + 1]``."""
+
+    at: np.ndarray
+    words: np.ndarray
+    counts: np.ndarray
+
+    @classmethod
+    def of(cls, texts: pa.Array) -> WordCounts:
+        hashes, at = word_hashes(texts)
+        owner = np.repeat(np.arange(len(texts)), np.diff(at))
+        raw, at = text_bytes(texts)
+        wide = np.flatnonzero(raw >= 0xE3)  # first bytes of letters of East Asian scripts, among others
+        wide = wide[:-1][np.diff(wide) == 3]
+        wide = wide[wide + 6 <= len(raw)]
+        pairs = np.zeros(len(wide), dtype=np.uint64)
+        for k in range(6):
+            pairs = pairs << np.uint64(8) | raw[wide + k]
+        row = np.searchsorted(at, wide, side="right") - 1
+        inside = wide + 6 <= at[row + 1]
+        keys, counts = np.unique(np.concatenate([
+            owner * WORDS + (hashes % np.uint64(WORDS)).astype(np.int64),
+            row[inside] * WORDS + (mix(pairs[inside]) % np.uint64(WORDS)).astype(np.int64)]), return_counts=True)
+        return cls(np.searchsorted(keys, np.arange(len(texts) + 1) * WORDS), keys % WORDS, counts)
+
+    def project(self, rarity: np.ndarray, directions: np.ndarray) -> np.ndarray:
+        """Weighted rows of length 1, times ``directions``."""
+        out = np.zeros((len(self.at) - 1, directions.shape[1]), dtype=np.float32)
+        for row, (low, high) in enumerate(zip(self.at[:-1], self.at[1:], strict=True)):
+            if high > low:
+                weight = np.sqrt(self.counts[low:high], dtype=np.float32) * rarity[self.words[low:high]]
+                out[row] = weight / np.linalg.norm(weight) @ directions[self.words[low:high]]
+        return out
+
+    def spread(self, rarity: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        """The transpose of the weighted rows, times ``rows``."""
+        out = np.zeros((WORDS, rows.shape[1]), dtype=np.float32)
+        for row, (low, high) in enumerate(zip(self.at[:-1], self.at[1:], strict=True)):
+            if high > low:
+                weight = np.sqrt(self.counts[low:high], dtype=np.float32) * rarity[self.words[low:high]]
+                out[self.words[low:high]] += np.outer(weight / np.linalg.norm(weight), rows[row])
+        return out
+
+    def directions(self, rarity: np.ndarray) -> np.ndarray:
+        """Leading directions of the weighted rows, by subspace iteration from a fixed start."""
+        basis = np.random.default_rng(0).normal(size=(WORDS, DIMENSIONS + 16)).astype(np.float32)
+        for _ in range(6):
+            basis = np.linalg.qr(self.spread(rarity, self.project(rarity, basis)))[0]
+        _, _, turned = np.linalg.svd(self.project(rarity, basis), full_matrices=False)
+        return np.ascontiguousarray(basis @ turned[:DIMENSIONS].T, dtype=np.float32)
+
+
+def word_rarity(docs: DataFrame) -> np.ndarray:
+    """Weight of each hashed word, from the number of all documents that have it."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        have, total = np.zeros(WORDS, dtype=np.int64), 0
+        for batch in batches:
+            have += np.bincount(WordCounts.of(batch.column(0)).words, minlength=WORDS)
+            total += len(batch)
+        seen = np.flatnonzero(have)
+        yield pa.RecordBatch.from_arrays([pa.array(np.append(seen, -1)), pa.array(np.append(have[seen], total))], ["word", "n"])
+
+    sums = docs.select("text").mapInArrow(run, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).toArrow()
+    have = np.zeros(WORDS + 1)
+    have[sums["word"].to_numpy()] = sums["n"].to_numpy()  # the last place has the number of documents
+    return (np.log((1 + have[-1]) / (1 + have[:-1])) + 1).astype(np.float32)
+
+
 def _unit(x: np.ndarray) -> np.ndarray:
     return x / np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-12)
 
@@ -76,25 +148,36 @@ def _unit(x: np.ndarray) -> np.ndarray:
 class NeighbourModel:
     """Labelled vectors in the latent space, with what projects a text there."""
 
+    word_rarity: np.ndarray
+    word_directions: np.ndarray
     rarity: np.ndarray
     directions: np.ndarray
     vectors: np.ndarray
     labels: np.ndarray
 
     @classmethod
-    def fit(cls, features: np.ndarray, labels: np.ndarray) -> NeighbourModel:
+    def fit(cls, words: WordCounts, word_rarity: np.ndarray, features: np.ndarray, labels: np.ndarray) -> NeighbourModel:
         rarity = np.log((1 + len(features)) / (1 + (features > 0).sum(axis=0))).astype(np.float32) + 1
         weighted = _unit(features * rarity)
         _, directions = np.linalg.eigh(weighted.T @ weighted)
         directions = np.ascontiguousarray(directions[:, ::-1][:, :DIMENSIONS], dtype=np.float32)
-        return cls(rarity, directions, _unit(weighted @ directions), labels.astype(np.float32))
+        model = cls(word_rarity, words.directions(word_rarity), rarity, directions, np.zeros(0), labels.astype(np.float32))
+        model.vectors = model.place(words.project(word_rarity, model.word_directions), features)
+        return model
+
+    def place(self, words: np.ndarray, features: np.ndarray) -> np.ndarray:
+        """Vectors of texts: what their words say, and their shape."""
+        return _unit(np.hstack([_unit(words), _unit(_unit(features * self.rarity) @ self.directions)]))
+
+    def score(self, words: np.ndarray, features: np.ndarray) -> np.ndarray:
+        """Similarity-weighted share of label 1 among the nearest vectors.
 
-    def score(self, features: np.ndarray) -> np.ndarray:
-        """Similarity-weighted share of label 1 among the nearest vectors."""
+        ``words``: projected on the directions of the model.
+        """
         prior = float(self.labels.mean()) if len(self.labels) else 0.5
         if not len(self.labels):
             return np.full(len(features), prior)
-        cosine = _unit(_unit(features * self.rarity) @ self.directions) @ self.vectors.T
+        cosine = self.place(words, features) @ self.vectors.T
         k = min(NEIGHBOURS, len(self.labels))
         near = np.argpartition(-cosine, k - 1, axis=1)[:, :k]
         weight = np.clip(np.take_along_axis(cosine, near, axis=1), 0, None).astype(np.float64)
@@ -119,20 +202,27 @@ def fit_quality(docs: DataFrame, labels: DataFrame, label_col: str = "quality",
         for batch in batches:
             blocks = [block.astype("<f4").tobytes() for block in text_features(batch.column(1))]
             whole = np.frombuffer(b"".join(blocks), dtype="<f4").reshape(-1, FEATURES)
+            found = WordCounts.of(batch.column(1))
+            spans = list(zip(found.at[:-1], found.at[1:], strict=True))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array([row.tobytes() for row in whole], pa.binary())], ["label", "features"])
+                [batch.column(0), pa.array([row.tobytes() for row in whole], pa.binary()),
+                 *(pa.array([part[a:b].astype("<i4").tobytes() for a, b in spans], pa.binary())
+                   for part in (found.words, found.counts))], ["label", "features", "words", "counts"])
 
-    rows = (texts.mapInArrow(run, "label int, features binary")
-            .orderBy("features").limit(max_labelled).toArrow())  # the bound holds for repeated ids too
+    rows = (texts.mapInArrow(run, "label int, features binary, words binary, counts binary")
+            .orderBy("features", "words", "counts", "label").limit(max_labelled).toArrow())  # the bound holds for repeated ids too
     features = np.frombuffer(b"".join(rows["features"].to_pylist()), dtype="<f4").reshape(-1, FEATURES)
-    return NeighbourModel.fit(features, rows["label"].to_numpy())
+    words, counts = rows["words"].to_pylist(), rows["counts"].to_pylist()
+    at = np.cumsum([0, *(len(row) // 4 for row in words)])
+    found = WordCounts(at, *(np.frombuffer(b"".join(part), dtype="<i4") for part in (words, counts)))
+    return NeighbourModel.fit(found, word_rarity(docs), features, rows["label"].to_numpy())
 
 
 def score_quality(docs: DataFrame, model: NeighbourModel, score_col: str = "quality_score") -> DataFrame:
     """All columns of ``docs`` and ``score_col``, 0 to 1, higher for better texts.
 
     A column that already has this name is replaced.
-    Null texts count as empty; texts without a trigram get the share of label 1
+    Null texts count as empty; texts without a word or trigram get the share of label 1
     in the sample. Repeated rows get equal scores; an empty table stays empty.
     """
     spark = docs.sparkSession
@@ -144,7 +234,11 @@ def score_quality(docs: DataFrame, model: NeighbourModel, score_col: str = "qual
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            scores = [shared.value.score(block) for block in text_features(batch.column(at))]
+            model, low, scores = shared.value, 0, []
+            words = WordCounts.of(batch.column(at)).project(model.word_rarity, model.word_directions)
+            for block in text_features(batch.column(at)):
+                scores.append(model.score(words[low:low + len(block)], block))
+                low += len(block)
             column = pa.array(np.concatenate(scores) if scores else np.zeros(0), pa.float64())
             yield pa.RecordBatch.from_arrays([*batch.columns, column], [*batch.schema.names, score_col])
 

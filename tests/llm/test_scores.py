@@ -168,6 +168,19 @@ def test_held_out_documents_get_their_quality(spark, sf001):
     assert total > 50 and right >= 0.95 * total
 
 
+def test_quality_tells_texts_of_one_shape_by_their_words(spark):
+    draw = random.Random(2)
+    # Made-up sentences: good and bad ones differ in their words only, not in any word's length.
+    kinds = {1: ["river", "stone", "cloud", "plant", "night", "table"], 0: ["deals", "prize", "bonus", "casin", "click", "money"]}
+    chinese = {1: "山水花鸟风月", 0: "奖金赌博点击"}
+    rows = [(i, (" ".join(draw.choices(kinds[i % 2], k=12)) if i % 4 < 2 else "".join(draw.choices(chinese[i % 2], k=30))) + ".", i % 2)
+            for i in range(240)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, quality int")
+    model = quality.fit_quality(docs, docs.where("doc_id < 160").select("doc_id", "quality"))
+    found = quality.score_quality(docs.where("doc_id >= 160"), model).collect()
+    assert sum((r["quality_score"] >= 0.5) == r["quality"] for r in found) >= 0.95 * len(found)
+
+
 def test_quality_of_odd_texts(spark):
     docs = spark.createDataFrame([(1, "Plain words here."), (2, "## ## ## ##"), (3, None), (None, ""), (2, "## ## ##"), (5, "ab " * 2_000_000)],
                                  "doc_id long, text string")
