@@ -9,6 +9,7 @@ then compared one by one.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -25,11 +26,24 @@ from farewise.sources.tables import read_table
 MASKS = ((0, 1, 2, 3, 4, 5), (0, 1, 2, 4, 7, 8), (0, 2, 3, 6, 8, 9), (0, 1, 5, 6, 8, 10))
 #: Words compared around a hit, and the share of them that must be equal.
 STRETCH, EQUAL_SHARE = 13, 0.8
+#: Items of up to so many words have masks of their own, as changes can touch all of the above.
+SHORT = 11
 #: Benchmark words whose hashes are broadcast at once; larger benchmarks take several passes.
 BLOCK_WORDS = 1_000_000
 _BITS = 22
 
 
+def short_masks(size: int) -> list[tuple[int, ...]]:
+    """Masks for an item of ``size`` words, one of which any allowed changes leave untouched.
+
+    The words are dealt into parts, and each mask leaves out as many parts as words may change.
+    """
+    changes = next(n for n in range(size, -1, -1) if size - n >= EQUAL_SHARE * size)
+    parts = 2 * changes + 1
+    return [tuple(i for i in range(size) if i * parts // size not in left_out)
+            for left_out in combinations(range(parts), changes)]
+
+
 class SeedIndex:
     """Hashes of the masked windows of some benchmark items, sorted for lookup."""
 
@@ -49,12 +63,12 @@ class SeedIndex:
         self.seen = np.zeros(1 << _BITS, dtype=bool)
         self.seen[self.seeds >> np.uint64(64 - _BITS)] = True
         self.short = {}
-        for item in range(len(self.keys)):  # items with less room than a mask match as a whole
+        for item in range(len(self.keys)):
             size = int(self.at[item + 1] - self.at[item])
-            if 0 < size <= max(MASKS[-1]):
-                words = self.words[self.at[item]:self.at[item + 1]]
-                whole = windows(words, tuple(range(size)))[0]
-                self.short.setdefault(size, {}).setdefault(int(whole), []).append(item)
+            if 0 < size <= SHORT:
+                for mask in short_masks(size):
+                    seed = windows(self.words[self.at[item]:self.at[item + 1]], mask)[0]
+                    self.short.setdefault((size, mask), {}).setdefault(int(seed), []).append(item)
 
     def hits(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Pairs (position in the texts, position in the items) with an equal seed."""
@@ -92,13 +106,15 @@ class SeedIndex:
             if len(good):
                 low, high = int(good[0]), int(good[-1]) + size
                 found(row, item, start + shift + low, high - low, int(sums[high] - sums[low]))
-        for size, wholes in self.short.items():
-            hashes = windows(words, tuple(range(size)))
-            for place in np.flatnonzero(np.isin(hashes, np.array(list(wholes), dtype=np.uint64))):
+        for (size, mask), seeds in self.short.items():
+            hashes = windows(words, mask)
+            for place in np.flatnonzero(np.isin(hashes, np.array(list(seeds), dtype=np.uint64))):
                 row = int(np.searchsorted(at, place, side="right")) - 1
                 if place + size <= at[row + 1]:
-                    for item in wholes[int(hashes[place])]:
-                        found(row, item, place, size, size)
+                    for item in seeds[int(hashes[place])]:
+                        equal = int((words[place:place + size] == self.words[self.at[item]:self.at[item + 1]]).sum())
+                        if equal >= EQUAL_SHARE * size:
+                            found(row, item, place, size, equal)
         return [(row, key, -start, size, equal) for (row, key), (equal, start, size, _) in sorted(best.items())]
 
 
@@ -107,7 +123,7 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc
     """One row per document and benchmark item found in it: ids, first_word, n_words, n_equal.
 
     An item is found where a stretch of 13 of its words (all, if it has fewer)
-    equals the text in at least 80 %. Items of up to ten words must occur
+    equals the text in at least 80 %, so items of up to four words must occur
     unchanged; case is ignored. Null and empty texts and items match nothing; rows that repeat an
     id give rows of their own; other columns are ignored. Item ids are integers.
     """

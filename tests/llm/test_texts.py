@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -110,3 +111,14 @@ def test_every_pair_of_near_substitutions_leaves_a_seed():
         for j in range(i):
             text = [w if k not in (i, j) else "zz" for k, w in enumerate(original)]
             assert index.overlaps(*word_hashes(pa.array([" ".join(text)]))), (i, j)
+
+
+@pytest.mark.parametrize("size", range(1, 13))
+def test_short_items_are_found_with_any_allowed_changes(size):
+    original = ITEM.split()[:size]
+    index = SeedIndex([1], pa.array([" ".join(original)]))
+    for changes in range(min(size, 3) + 1):
+        for places in combinations(range(size), changes):
+            text = " ".join(["a", *("zz" if k in places else w for k, w in enumerate(original)), "b"])
+            found = index.overlaps(*word_hashes(pa.array(["c d", text])))
+            assert found == ([(1, 1, 1, size, size - changes)] if 5 * changes <= size else []), places
