@@ -16,7 +16,7 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import BinaryType, StringType, StructField, StructType
 
 from farewise.llm.storage import bound_batches
 from farewise.llm.words import mix
@@ -30,6 +30,7 @@ DIGITS = 4
 #: Neighbouring documents that are gathered together, and the most such ranges.
 RANGE_ROWS, MAX_RANGES = 512, 100_000
 _STEP = 4096
+_WORK = np.empty((VALUES, _STEP), dtype=np.uint32)  # used again for every text: fresh memory costs more than the arithmetic
 _WEIGHTS = mix(np.arange(1, RUN + PICKED + 1, dtype=np.uint64)) | np.uint64(1)
 _FUNCTIONS = (mix(np.arange(100, 100 + VALUES, dtype=np.uint64)) >> np.uint64(32)).astype(np.uint32)[:, None] | np.uint32(1)
 
@@ -60,7 +61,8 @@ def fingerprint(text: str | None) -> str:
     least = np.zeros((VALUES, 0), dtype=np.uint32)
     places = np.zeros((VALUES, 0), dtype=np.int64)
     for low in range(0, len(runs), _STEP):
-        values = numbered[low:low + _STEP] * _FUNCTIONS
+        part = numbered[low:low + _STEP]
+        values = np.multiply(part, _FUNCTIONS, out=_WORK[:, :len(part)])
         for _ in range(min(PICKED, values.shape[1])):
             at = values.argmin(axis=1)[:, None]
             least, places = np.hstack([least, values[rows, at]]), np.hstack([places, at + low])
@@ -100,31 +102,52 @@ def likeness(a: Column, b: Column) -> Column:
     return F.size(same) / F.lit(float(VALUES))
 
 
-def beside_next(docs: DataFrame, id_col: str, columns: list[str]) -> DataFrame:
+def range_starts(docs: DataFrame, id_col: str = "doc_id") -> np.ndarray:
+    """Ids that cut ``docs`` into ranges of equally many neighbours, at most ``MAX_RANGES``."""
+    ids = docs.select(_key(id_col))
+    step = max(RANGE_ROWS, -(-ids.count() // MAX_RANGES))
+    firsts = with_position(ids, [F.col("key")], "place", 0).where(F.col("place") % step == 0).select("key").distinct().toArrow()
+    return np.sort(firsts["key"].to_numpy())
+
+
+def _key(id_col: str) -> Column:
+    return F.coalesce(F.col(id_col).cast("long"), F.lit(-(1 << 63))).alias("key")
+
+
+@F.pandas_udf(BinaryType())
+def compressed(texts: pd.Series) -> pd.Series:
+    """Texts as the length of their UTF-8 bytes and those bytes in zstd form; null stays null."""
+    codec = pa.Codec("zstd")
+    raw = texts.map(lambda text: text.encode(), na_action="ignore")
+    return raw.map(lambda data: len(data).to_bytes(8, "little") + codec.compress(data, asbytes=True), na_action="ignore")
+
+
+@F.pandas_udf(StringType())
+def expanded(packed: pd.Series) -> pd.Series:
+    """The texts that :func:`compressed` packed."""
+    codec = pa.Codec("zstd")
+    return packed.map(lambda data: codec.decompress(data[8:], int.from_bytes(data[:8], "little"), asbytes=True).decode(), na_action="ignore")
+
+
+def beside_next(docs: DataFrame, starts: np.ndarray, columns: list[str], id_col: str = "doc_id") -> DataFrame:
     """Each row of ``docs`` with ``columns`` of the next one as struct ``next``.
 
     Rows follow each other by integer id, those without an id first and rows with equal ids by
-    ``columns``; after the last comes the first. Rows are shuffled once, in ranges of
-    neighbours; the first row of each range goes to the range before it as well.
+    ``columns``; after the last comes the first. Rows are shuffled once, in the ranges that
+    begin at ``starts``; the first row of each range goes to the range before it as well.
     """
-    spark = docs.sparkSession
-    key = F.coalesce(F.col(id_col).cast("long"), F.lit(-(1 << 63)))
-    ids = docs.select(key.alias("key"))
-    step = max(RANGE_ROWS, -(-ids.count() // MAX_RANGES))
-    firsts = with_position(ids, [F.col("key")], "place", 0).where(F.col("place") % step == 0).select("key").distinct().toArrow()
-    starts = spark.sparkContext.broadcast(np.sort(firsts["key"].to_numpy()))
+    shared, total = docs.sparkSession.sparkContext.broadcast(starts), max(len(starts), 1)
 
     @F.pandas_udf("int")
     def range_of(keys: pd.Series) -> pd.Series:
-        return pd.Series(np.searchsorted(starts.value, keys.to_numpy(), side="right") - 1)
+        return pd.Series(np.searchsorted(shared.value, keys.to_numpy(), side="right") - 1)
 
     @F.pandas_udf("boolean")
     def is_first(keys: pd.Series) -> pd.Series:
-        return pd.Series(np.isin(keys.to_numpy(), starts.value))
+        return pd.Series(np.isin(keys.to_numpy(), shared.value))
 
-    total = max(len(firsts), 1)
-    row = F.struct(*(F.col(c).alias(c) for c in docs.columns)).alias("row")
-    placed = docs.select(row, key.alias("key"), range_of(key).alias("range"), is_first(key).alias("is_first"))
+    key = _key(id_col)
+    placed = docs.select(F.struct("*").alias("row"), key, range_of(key).alias("range"), is_first(key).alias("is_first"))
     before = F.struct(((F.col("range") + total - 1) % total).alias("range"), F.lit(True).alias("after"))
     own = F.struct("range", F.lit(False).alias("after"))
     sent = placed.select("row", "key", F.explode(F.when(F.col("is_first"), F.array(own, before)).otherwise(F.array(own))).alias("to"))
@@ -134,14 +157,20 @@ def beside_next(docs: DataFrame, id_col: str, columns: list[str]) -> DataFrame:
 
 
 def edited_fingerprints_query(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """How far a replaced last quarter, and a different text, move the fingerprint of each document."""
+    """How far a replaced last quarter, and a different text, move the fingerprint of each document.
+
+    Texts are compressed while they are shuffled to their neighbours.
+    """
     docs = read_table(spark, sf_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    pairs = beside_next(with_fingerprints(docs), "doc_id", ["text", "fingerprint"])
+    packed = with_fingerprints(docs).select("doc_id", "fingerprint", compressed("text").alias("packed"))
+    pairs = (beside_next(packed, range_starts(docs), ["packed", "fingerprint"])
+             .select("doc_id", "fingerprint", F.col("next.fingerprint").alias("next_fingerprint"),
+                     expanded("packed").alias("text"), expanded("next.packed").alias("next_text")))
     n = F.length("text")
     replaced = F.floor(n / 4).cast("int")
-    edited = F.concat(F.substring("text", F.lit(1), n - replaced), F.substring("next.text", F.lit(1), replaced))
+    edited = F.concat(F.substring("text", F.lit(1), n - replaced), F.substring("next_text", F.lit(1), replaced))
     rows = pairs.select("doc_id", n.cast("long").alias("n_chars"), edited.alias("edited"), "fingerprint",
-                        likeness(F.col("fingerprint"), F.col("next.fingerprint")).alias("near_next"))
+                        likeness(F.col("fingerprint"), F.col("next_fingerprint")).alias("near_next"))
     return with_fingerprints(rows, "edited", "edited_fingerprint").select(
         "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), "fingerprint", "edited_fingerprint",
         likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"), "near_next")

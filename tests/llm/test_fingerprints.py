@@ -10,7 +10,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from farewise.llm import fingerprints
-from farewise.llm.fingerprints import beside_next, edited_fingerprints_query, fingerprint, likeness, with_fingerprints
+from farewise.llm.fingerprints import (
+    beside_next,
+    compressed,
+    edited_fingerprints_query,
+    expanded,
+    fingerprint,
+    likeness,
+    range_starts,
+    with_fingerprints,
+)
 from farewise.llm.words import mix
 from farewise.sources.tables import read_table
 
@@ -85,10 +94,17 @@ def test_each_row_meets_the_next(spark, monkeypatch, count):
         rows += [(ids[0], "text again", 0), (None, "no id", 0)]
     docs = spark.createDataFrame(rows, "doc_id int, text string, range int")
     ordered = sorted(((-99 if i is None else i, text) for i, text, _ in rows))
-    found = {(-99 if r["doc_id"] is None else r["doc_id"], r["text"]): r["next"]["text"] for r in beside_next(docs, "doc_id", ["text"]).collect()}
+    found = {(-99 if r["doc_id"] is None else r["doc_id"], r["text"]): r["next"]["text"] for r in beside_next(docs, range_starts(docs), ["text"]).collect()}
     assert found == {row: ordered[(i + 1) % len(ordered)][1] for i, row in enumerate(ordered)}
 
 
+def test_texts_survive_compression(spark):
+    texts = [None, "", "é\U0001F600", "again " * 10_000]
+    table = spark.createDataFrame([(text,) for text in texts], "text string")
+    found = table.select("text", expanded(compressed("text")).alias("back")).collect()
+    assert {r["text"] for r in found} == set(texts) and all(r["text"] == r["back"] for r in found)
+
+
 def test_edited_documents_stay_closer_than_the_next(spark, sf0001):
     found = {r["doc_id"]: r for r in edited_fingerprints_query(spark, sf0001).collect()}
     docs = sorted((r["doc_id"], r["text"] or "") for r in read_table(spark, sf0001, "documents").select("doc_id", "text").collect())
