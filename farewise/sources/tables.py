@@ -23,6 +23,7 @@ TABLES = (
     "run_log",
     "crawl_output",
     "stored_rollup",
+    "saved_searches",
 )
 
 
