@@ -18,7 +18,10 @@ bounded even for a destination holding a large share of all rows:
    (mean, count) state left by round ``r - 1``; the state has one row per
    destination.
 
-Rounds are as many as the largest destination has chunks; every task in every
+Only the first observations need folding. After ``n`` of them a further price
+moves the mean by at most (highest - lowest) / (n + 1); once that is below half a
+cent, rounding undoes every step. With prices up to 50,000 this bounds the
+rounds at ten, however many observations there are; every task in every
 round holds at most ``chunk_rows`` rows. The arithmetic is exact: prices are
 whole cents and the half-up division is done on integers.
 """
@@ -93,7 +96,10 @@ def stepwise_mean(cleaned: DataFrame, chunk_rows: int = CHUNK_ROWS,
     spark = cleaned.sparkSession
     obs = cleaned.select("destination", "landed_at", "record_id",
                          (F.col("price") * 100).cast("long").alias("p_cents"))
-    seq = sequence_within(obs, "destination", ["landed_at", "record_id"], partitions)
+    totals = obs.groupBy("destination").agg(F.count("*").alias("total"), F.greatest(
+        F.lit(1), 2 * (F.max("p_cents") - F.min("p_cents"))).alias("moving"))
+    seq = (sequence_within(obs, "destination", ["landed_at", "record_id"], partitions)
+           .join(totals.select("destination", "moving"), "destination").where(F.col("_seq") < F.col("moving")).drop("moving"))
     work = new_work_dir(spark, "stepwise_mean")
     (seq.withColumn("chunk", (F.col("_seq") / F.lit(chunk_rows)).cast("long"))
      .write.partitionBy("chunk").parquet(f"{work}/chunks"))
@@ -106,7 +112,7 @@ def stepwise_mean(cleaned: DataFrame, chunk_rows: int = CHUNK_ROWS,
                                               "left_anti"))
         state.write.parquet(f"{work}/state_{r:06d}")
         state = spark.read.parquet(f"{work}/state_{r:06d}")
-    return state.select(
-        "destination", F.col("n").cast("bigint").alias("n"),
+    return state.join(totals, "destination").select(
+        "destination", F.col("total").alias("n"),
         (F.col("m_cents").cast("decimal(20,0)") / F.lit(100)).cast("decimal(10,2)")
         .alias("mean_stepwise"))

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from farewise.operators import cleaning, items, responses, rollup, runs, upsert
 from farewise.operators.ordering import with_position
 from farewise.session import new_work_dir
-from farewise.sources import batches, versions
+from farewise.sources import batches, parts, versions
 from farewise.sources.tables import (destination_catalog, offer_records, quote_responses, run_log, search_responses,
                                      stored_offers, stored_rollup)
 
@@ -33,12 +33,16 @@ NUMBERS_PER_REFRESH = 1 << 40
 def begin_state(state: str, offers: DataFrame, rolled_up: DataFrame, log: DataFrame) -> None:
     """Write the tables that the first refresh continues from, unless they are there."""
     spark = offers.sparkSession
-    for name, table in (("stored_offers", upsert.with_merge_order(offers)), ("run_log", log), ("destination_rollup", rolled_up)):
+    if versions.latest_number(spark, f"{state}/stored_offers") is None:
+        parts.begin(upsert.with_merge_order(offers), f"{state}/stored_offers", "offer_key")
+    for name, table in (("run_log", log), ("destination_rollup", rolled_up)):
         if versions.latest_number(spark, f"{state}/{name}") is None:
             versions.commit_version(table, f"{state}/{name}", 0)
 
 
 def current(spark: SparkSession, state: str, name: str) -> DataFrame:
+    if name == "stored_offers":
+        return parts.read(spark, f"{state}/{name}")
     return spark.read.parquet(versions.latest_version(spark, f"{state}/{name}"))
 
 
@@ -103,8 +107,7 @@ def refresh(state: str, search: DataFrame, quote: DataFrame, catalog: DataFrame,
         errors = batches.read_batch(spark, f"{state}/quarantine", number).count()
         cleaned = in_collection_order(classified, number * NUMBERS_PER_REFRESH)
         if versions.latest_number(spark, f"{state}/stored_offers") < number:
-            versions.commit_version(upsert.upsert_offers(current(spark, state, "stored_offers"), cleaned, keep_order=True),
-                                    f"{state}/stored_offers", number)
+            upsert.upsert_into(f"{state}/stored_offers", cleaned, number)
         versions.commit_version(rollup.merge_states(current(spark, state, "destination_rollup"), rollup.rollup_state(cleaned)),
                                 f"{state}/destination_rollup", number)
         collected = cleaned.count()

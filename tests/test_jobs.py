@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import random
 import tempfile
 from decimal import ROUND_HALF_UP, Decimal
 
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 from farewise.operators import cleaning, export, items, replay, rollup, upsert
 from farewise.plans import records, refresh
 from farewise.session import new_work_dir
+from farewise.sources import parts, versions
 from farewise.sources import tables as T
 from farewise.streaming import offers as stream_offers
 from farewise.streaming.common import table_stream
@@ -44,6 +46,34 @@ def test_stepwise_mean_matches_row_by_row_fold(spark, sf001, chunk_rows):
     assert max(n for n, _ in want.values()) > 37  # several rounds were needed
 
 
+def test_stepwise_mean_stops_once_rounding_holds_it(spark):
+    draw = random.Random(8)
+    rows = [(dest, i, Decimal(draw.randint(low, high)) / 100) for dest, low, high in (("A", 500, 500), ("B", 100, 103), ("C", 1, 40), ("D", 1, 2))
+            for i in range(300)]
+    table = spark.createDataFrame(rows, "destination string, record_id long, price decimal(10,2)").withColumn("landed_at", F.lit(0))
+    got = {r.destination: (r.n, r.mean_stepwise) for r in replay.stepwise_mean(table, chunk_rows=50).collect()}
+    assert got == _stepwise_python([(d, 0, i, p) for d, i, p in rows])
+
+
+def test_merge_rewrites_only_the_parts_it_touches(spark, sf0001):
+    root = tempfile.mkdtemp(prefix="farewise-parts-")
+    stored = T.stored_offers(spark, sf0001)
+    parts.begin(upsert.with_merge_order(stored), root, "offer_key", parts=16)
+    cleaned = cleaning.accepted_offers(T.offer_records(spark, sf0001), keep_origin_city=True).checkpoint()
+    one = cleaned.where(F.col("offer_key") == cleaned.agg(F.min("offer_key")).first()[0])
+    before = spark.read.parquet(versions.latest_version(spark, root)).collect()
+    upsert.upsert_into(root, one)
+    after = spark.read.parquet(versions.latest_version(spark, root)).collect()
+    assert len(after) == 16 and len({r["path"] for r in after} - {r["path"] for r in before}) == 1
+    assert normalise_rows(parts.read(spark, root).select(*upsert.STORED_COLUMNS).collect()) == normalise_rows(
+        upsert.upsert_offers(stored, one).collect())
+    upsert.upsert_into(root, cleaned.limit(0))  # an empty batch changes nothing
+    upsert.upsert_into(root, cleaned.where("offer_key is not null"))
+    cols = [c for c in upsert.STORED_COLUMNS if c != "id"]
+    assert normalise_rows(parts.read(spark, root).select(*cols).collect()) == normalise_rows(
+        upsert.upsert_offers(stored, cleaned.where("offer_key is not null")).select(*cols).collect())
+
+
 def _landing_with_runs(spark, folder, copies_into_last: int = 25):
     """Split offer_records into one file per run (landing order), plus re-delivered copies."""
     landing = tempfile.mkdtemp(prefix="farewise-landing-")
@@ -103,7 +133,7 @@ def test_stream_upsert_survives_restart_and_replay(spark, sf001):
     final = run()
     handler = stream_offers.upsert_handler(spark, state, rejects, ckpt)
     handler(T.offer_records(spark, sf001).limit(50), 0)  # an old batch id: already applied
-    final = spark.read.parquet(stream_offers.versions.latest_version(spark, state))
+    final = parts.read(spark, state)
     batch = upsert.upsert_offers(stored, cleaning.accepted_offers(T.offer_records(spark, sf001),
                                                                   keep_origin_city=True))
     cols = [c for c in upsert.STORED_COLUMNS if c != "id"]
