@@ -31,6 +31,8 @@ SHORT = 11
 #: Benchmark words whose hashes are broadcast at once; larger benchmarks take several passes.
 BLOCK_WORDS = 1_000_000
 _BITS = 22
+#: Equal seeds that are looked at together; repetitive texts have very many.
+SLICE_PAIRS = 1 << 20
 
 
 def short_masks(size: int) -> list[tuple[int, ...]]:
@@ -70,18 +72,35 @@ class SeedIndex:
                     seed = windows(self.words[self.at[item]:self.at[item + 1]], mask)[0]
                     self.short.setdefault((size, mask), {}).setdefault(int(seed), []).append(item)
 
-    def hits(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs (position in the texts, position in the items) with an equal seed."""
-        left, right = [], []
+    def hits(self, words: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Pairs (position in the texts, position in the items) with an equal seed, in slices."""
         for which, mask in enumerate(MASKS):
             hashes = windows(words, mask) + np.uint64(which)
             maybe = np.flatnonzero(self.seen[hashes >> np.uint64(64 - _BITS)])
             low = np.searchsorted(self.seeds, hashes[maybe])
             many = np.searchsorted(self.seeds, hashes[maybe], side="right") - low
-            left.append(np.repeat(maybe, many))
-            first = np.repeat(low - np.cumsum(many) + many, many)
-            right.append(self.places[first + np.arange(len(first))])
-        return np.concatenate(left), np.concatenate(right)
+            total, start = np.cumsum(many), 0
+            while start < len(maybe):
+                done = total[start - 1] if start else 0
+                end = max(start + 1, int(np.searchsorted(total, done + SLICE_PAIRS, side="right")))
+                times = many[start:end]
+                first = np.repeat(low[start:end] - np.cumsum(times) + times, times)
+                yield np.repeat(maybe[start:end], times), self.places[first + np.arange(len(first))]
+                start = end
+
+    def shifts(self, words: np.ndarray, at: np.ndarray) -> Iterator[tuple[int, int, int]]:
+        """Distinct (row, item, distance of the text from the item) at which a seed is equal."""
+        span = len(words) + len(self.words) + 1
+        codes = [np.zeros(0, dtype=np.int64)]
+        for left, right in self.hits(words):
+            rows = np.searchsorted(at, left, side="right") - 1
+            items = np.searchsorted(self.at, right, side="right") - 1
+            codes.append(np.unique((rows * len(self.keys) + items) * span + left - right + len(self.words)))
+            if len(codes) > 16:
+                codes = [np.unique(np.concatenate(codes))]
+        for code in np.unique(np.concatenate(codes)).tolist():
+            pair, shift = divmod(code, span)
+            yield *divmod(pair, len(self.keys)), shift - len(self.words)
 
     def overlaps(self, words: np.ndarray, at: np.ndarray) -> list[tuple[int, int, int, int, int]]:
         """(row, item key, first word, words, equal words) of the best overlap of each row and item."""
@@ -91,10 +110,7 @@ class SeedIndex:
             key = (row, int(self.keys[item]))
             best[key] = max(best.get(key, (0, 0, 0, 0)), (equal, -int(start - at[row]), size, 0))
 
-        left, right = self.hits(words)
-        rows = np.searchsorted(at, left, side="right") - 1
-        items = np.searchsorted(self.at, right, side="right") - 1
-        for row, item, shift in sorted(set(zip(rows.tolist(), items.tolist(), (left - right).tolist(), strict=True))):
+        for row, item, shift in self.shifts(words, at):
             start = max(self.at[item], at[row] - shift)  # of the stretch that both sides cover
             end = min(self.at[item + 1], at[row + 1] - shift)
             size = min(STRETCH, int(self.at[item + 1] - self.at[item]))

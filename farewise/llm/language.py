@@ -39,13 +39,22 @@ _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 @cache
 def _letters() -> np.ndarray:
-    """Lower-case code of each letter, cut to 16 bits; a space for all else."""
-    codes = np.full(0x110000, _SPACE, dtype=np.uint16)
+    """16-bit code of each letter, the same for upper and lower case; a space for all else.
+
+    Letters up to U+FFFF are their own code. Those above take the codes that no letter has,
+    in turn, so letters of one script stay apart; only rare ideographs share codes.
+    """
+    letters = np.full(0x110000, _SPACE, dtype=np.int64)
     for code in range(0x110000):
         letter = chr(code)
         if letter.isalpha():
-            codes[code] = ord(letter.lower()[0]) & 0xFFFF or 1
-    return codes
+            letters[code] = ord(letter.lower()[0])
+    known = np.unique(letters)
+    free = np.setdiff1d(np.arange(1, 1 << 16), known)
+    high = known[known >= 1 << 16]
+    codes = np.arange(0x110000)
+    codes[high] = free[np.arange(len(high)) % len(free)]
+    return codes[letters].astype(np.uint16)
 
 
 def letter_sequences(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
-from farewise.llm.storage import bound_batches
+from farewise.llm.storage import bound_batches, materialise
 from farewise.llm.words import mix, text_bytes, word_hashes
 from farewise.sources.tables import read_table
 
@@ -26,13 +26,17 @@ from farewise.sources.tables import read_table
 FEATURES, DIMENSIONS, NEIGHBOURS = 1024, 48, 15
 #: Hashed words. Scripts without spaces count by pairs of letters as well.
 WORDS = 1 << 16
+#: Random directions on which words are placed before the leading ones are found.
+SIGNS = 512
 #: Labelled documents the model keeps at most; this bounds what is broadcast.
 MAX_LABELLED = 4000
+#: Tasks that share the labelled documents.
+SAMPLE_TASKS = 8
 #: Documents from this score on are kept.
 KEEP_FROM = 0.7
 #: How far back a word counts as repeated, and how much each repeat weighs.
 LOOK_BACK, REPEAT_WEIGHT = 4, 4
-_ROWS, _BYTES = 512, 1 << 22
+_ROWS, _BYTES = 512, 1 << 18
 #: Letters by case, digits, and every other character as itself: the shape of a text,
 #: which tells prose from junk alike in every language.
 _SHAPE = np.arange(256, dtype=np.uint32)
@@ -96,6 +100,11 @@ class WordCounts:
             row[inside] * WORDS + (mix(pairs[inside]) % np.uint64(WORDS)).astype(np.int64)]), return_counts=True)
         return cls(np.searchsorted(keys, np.arange(len(texts) + 1) * WORDS), keys % WORDS, counts)
 
+    @classmethod
+    def of_row(cls, words: bytes, counts: bytes) -> WordCounts:
+        found = np.frombuffer(words, dtype="<i4")
+        return cls(np.array([0, len(found)]), found, np.frombuffer(counts, dtype="<i4"))
+
     def project(self, rarity: np.ndarray, directions: np.ndarray) -> np.ndarray:
         """Weighted rows of length 1, times ``directions``."""
         out = np.zeros((len(self.at) - 1, directions.shape[1]), dtype=np.float32)
@@ -105,22 +114,44 @@ class WordCounts:
                 out[row] = weight / np.linalg.norm(weight) @ directions[self.words[low:high]]
         return out
 
-    def spread(self, rarity: np.ndarray, rows: np.ndarray) -> np.ndarray:
-        """The transpose of the weighted rows, times ``rows``."""
-        out = np.zeros((WORDS, rows.shape[1]), dtype=np.float32)
+    def on_signs(self, rarity: np.ndarray) -> np.ndarray:
+        """Weighted rows of length 1 on random directions, without holding those of all words."""
+        out = np.zeros((len(self.at) - 1, SIGNS))
         for row, (low, high) in enumerate(zip(self.at[:-1], self.at[1:], strict=True)):
-            if high > low:
-                weight = np.sqrt(self.counts[low:high], dtype=np.float32) * rarity[self.words[low:high]]
-                out[self.words[low:high]] += np.outer(weight / np.linalg.norm(weight), rows[row])
+            weight = np.sqrt(self.counts[low:high]) * rarity[self.words[low:high]]
+            for part in range(0, high - low, _ROWS):
+                out[row] += weight[part:part + _ROWS] @ signs(self.words[low:high][part:part + _ROWS])
+            out[row] /= max(np.linalg.norm(weight), 1e-12)
         return out
 
-    def directions(self, rarity: np.ndarray) -> np.ndarray:
-        """Leading directions of the weighted rows, by subspace iteration from a fixed start."""
-        basis = np.random.default_rng(0).normal(size=(WORDS, DIMENSIONS + 16)).astype(np.float32)
-        for _ in range(6):
-            basis = np.linalg.qr(self.spread(rarity, self.project(rarity, basis)))[0]
-        _, _, turned = np.linalg.svd(self.project(rarity, basis), full_matrices=False)
-        return np.ascontiguousarray(basis @ turned[:DIMENSIONS].T, dtype=np.float32)
+
+def signs(words: np.ndarray) -> np.ndarray:
+    """One row of -1 and 1 for each hashed word, always the same for a word."""
+    drawn = mix(words.astype(np.uint64)[:, None] * np.uint64(SIGNS // 64) + np.arange(SIGNS // 64, dtype=np.uint64))
+    return np.unpackbits(drawn.view(np.uint8), axis=1).astype(np.float32) * 2 - 1
+
+
+def word_directions(sample: DataFrame, rarity: np.ndarray) -> np.ndarray:
+    """Leading directions of the words of ``sample`` (words, counts: binary), for every hashed word.
+
+    The texts are projected on random signs, and the directions are found among
+    those. Every task adds up one small matrix, whatever the length of its texts.
+    """
+    shared = sample.sparkSession.sparkContext.broadcast(rarity)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((SIGNS, SIGNS))
+        for batch in batches:
+            for words, counts in zip(batch.column(0), batch.column(1), strict=True):
+                one = WordCounts.of_row(words.as_py(), counts.as_py()).on_signs(shared.value)
+                total += one.T @ one
+        yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()])], ["total"])
+
+    total = np.zeros((SIGNS, SIGNS))
+    for row in sample.select("words", "counts").mapInArrow(run, "total binary").toLocalIterator():
+        total += np.frombuffer(row["total"]).reshape(SIGNS, SIGNS)
+    leading = np.linalg.eigh(total)[1][:, ::-1][:, :DIMENSIONS].astype(np.float32)
+    return np.concatenate([signs(np.arange(low, low + 4096)) @ leading for low in range(0, WORDS, 4096)])
 
 
 def word_rarity(docs: DataFrame) -> np.ndarray:
@@ -156,13 +187,15 @@ class NeighbourModel:
     labels: np.ndarray
 
     @classmethod
-    def fit(cls, words: WordCounts, word_rarity: np.ndarray, features: np.ndarray, labels: np.ndarray) -> NeighbourModel:
+    def fit(cls, word_rarity: np.ndarray, word_directions: np.ndarray, words: np.ndarray,
+            features: np.ndarray, labels: np.ndarray) -> NeighbourModel:
+        """``words``: the words of the labelled texts on ``word_directions``."""
         rarity = np.log((1 + len(features)) / (1 + (features > 0).sum(axis=0))).astype(np.float32) + 1
         weighted = _unit(features * rarity)
         _, directions = np.linalg.eigh(weighted.T @ weighted)
         directions = np.ascontiguousarray(directions[:, ::-1][:, :DIMENSIONS], dtype=np.float32)
-        model = cls(word_rarity, words.directions(word_rarity), rarity, directions, np.zeros(0), labels.astype(np.float32))
-        model.vectors = model.place(words.project(word_rarity, model.word_directions), features)
+        model = cls(word_rarity, word_directions, rarity, directions, np.zeros(0), labels.astype(np.float32))
+        model.vectors = model.place(words, features)
         return model
 
     def place(self, words: np.ndarray, features: np.ndarray) -> np.ndarray:
@@ -210,12 +243,22 @@ def fit_quality(docs: DataFrame, labels: DataFrame, label_col: str = "quality",
                    for part in (found.words, found.counts))], ["label", "features", "words", "counts"])
 
     rows = (texts.mapInArrow(run, "label int, features binary, words binary, counts binary")
-            .orderBy("features", "words", "counts", "label").limit(max_labelled).toArrow())  # the bound holds for repeated ids too
-    features = np.frombuffer(b"".join(rows["features"].to_pylist()), dtype="<f4").reshape(-1, FEATURES)
-    words, counts = rows["words"].to_pylist(), rows["counts"].to_pylist()
-    at = np.cumsum([0, *(len(row) // 4 for row in words)])
-    found = WordCounts(at, *(np.frombuffer(b"".join(part), dtype="<i4") for part in (words, counts)))
-    return NeighbourModel.fit(found, word_rarity(docs), features, rows["label"].to_numpy())
+            .orderBy("features", "words", "counts", "label").limit(max_labelled))  # the bound holds for repeated ids too
+    sample = materialise(rows.repartition(SAMPLE_TASKS), "labelled-texts")
+    rarity = word_rarity(docs)
+    directions = word_directions(sample, rarity)
+    shared = docs.sparkSession.sparkContext.broadcast((rarity, directions))
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [WordCounts.of_row(words.as_py(), counts.as_py()).project(*shared.value).tobytes()
+                     for words, counts in zip(batch.column(2), batch.column(3), strict=True)]
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(found, pa.binary())], ["label", "features", "place"])
+
+    placed = sample.mapInArrow(place, "label int, features binary, place binary").toArrow()
+    features, places = (np.concatenate([np.zeros(0, "<f4"), *(np.frombuffer(row.as_buffer(), "<f4") for row in placed[c])]).reshape(-1, width)
+                        for c, width in (("features", FEATURES), ("place", DIMENSIONS)))
+    return NeighbourModel.fit(rarity, directions, places, features, placed["label"].to_numpy())
 
 
 def score_quality(docs: DataFrame, model: NeighbourModel, score_col: str = "quality_score") -> DataFrame:

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import re
 import re._parser as patterns
+from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import groupby, product
 
@@ -23,6 +24,8 @@ from farewise.sources.tables import read_table
 #: Alternative strings followed through one pattern before its trigrams are taken.
 MOST_STRINGS = 64
 REDACTED = "[secret removed]"
+#: Spans that are gathered before they join those found earlier, and characters in a piece of a text.
+_BLOCK, _CHUNK = 256, 4096
 
 
 @dataclass(frozen=True)
@@ -131,6 +134,30 @@ def candidates(docs: DataFrame, rules: tuple[Rule, ...], id_col: str = "doc_id")
     return postings.groupBy("id").agg(held).select("id", kinds.alias("kinds")).where(F.size("kinds") > 0)
 
 
+def _gathered(steps: Column, none: Column, step: Callable[[Column, Column], tuple[Column, Column]]) -> Column:
+    """What ``step`` adds for each of ``steps``, which it takes with the place reached so far.
+
+    ``step`` gives the next place and an array like the empty ``none``. Spark copies the state of a
+    fold at every step, so the steps are folded in blocks, and only whole blocks join what was found before.
+    """
+    def state(at: Column, items: Column) -> Column:
+        return F.struct(at.alias("at"), items.alias("items"))
+
+    def grow(reached: Column, x: Column) -> Column:
+        at, added = step(reached["at"], x)
+        return state(at, F.concat(reached["items"], added))
+
+    def whole(every: Column) -> Column:
+        def block(before: Column, i: Column) -> Column:
+            return F.aggregate(F.slice(every, i * _BLOCK + 1, _BLOCK), state(before["at"], none), grow,
+                               lambda s: state(s["at"], F.concat(before["items"], s["items"])))
+
+        numbers = F.sequence(F.lit(0), F.floor((F.size(every) - 1) / _BLOCK).cast("int"))
+        return F.aggregate(numbers, state(F.lit(0), none), block, lambda s: s["items"])
+
+    return F.get(F.transform(F.array(steps), whole), F.lit(0))  # the steps are made once for each text
+
+
 def _spans(rule: Rule, rank: int) -> Column:
     """Places of the rule's matches, from the lengths of the matches and of what lies between."""
     text, pattern = F.col("text"), F.lit(rule.pattern)
@@ -139,14 +166,13 @@ def _spans(rule: Rule, rank: int) -> Column:
     steps = F.arrays_zip(F.split(text, rule.pattern, -1).alias("gap"), found.alias("found"), value.alias("value"))
     none = F.expr("cast(array() as array<struct<start:int,rank:int,end:int,kind:string>>)")
 
-    def step(state: Column, x: Column) -> Column:
-        start = state["at"] + F.length(x["gap"])
+    def step(at: Column, x: Column) -> tuple[Column, Column]:
+        start = at + F.length(x["gap"])
         end = start + F.coalesce(F.length(x["found"]), F.lit(0))
         span = F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"), F.lit(rule.kind).alias("kind"))
-        kept = F.when(F.length(x["value"]) >= rule.least, F.concat(state["spans"], F.array(span)))
-        return F.struct(end.alias("at"), kept.otherwise(state["spans"]).alias("spans"))
+        return end, F.when(F.length(x["value"]) >= rule.least, F.array(span)).otherwise(none)
 
-    places = F.aggregate(steps, F.struct(F.lit(0).alias("at"), none.alias("spans")), step, lambda s: s["spans"])
+    places = _gathered(steps, none, step)
     return F.when(text.rlike(rule.pattern), places).otherwise(none)
 
 
@@ -173,15 +199,28 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES, id_col: str =
 
 def remove_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES, id_col: str = "doc_id") -> DataFrame:
     """``docs`` with a mark in place of every secret in ``text``; other texts stay as they are."""
-    def step(state: Column, x: Column) -> Column:
-        before = F.substr("text", state["at"] + 1, F.greatest(x["start"] - state["at"], F.lit(0)))
-        inside = x["end"] <= state["at"]
-        joined = F.when(x["start"] < state["at"], state["out"]).otherwise(F.concat(state["out"], before, F.lit(REDACTED)))
-        return F.struct(F.when(inside, state["at"]).otherwise(x["end"]).alias("at"),
-                        F.when(inside, state["out"]).otherwise(joined).alias("out"))
-
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
-    clean = F.aggregate("secret_spans", start, step, lambda s: F.concat(s["out"], F.substr("text", s["at"] + 1)))
+    def cleaned(chunks: Column) -> Column:
+        def between(low: Column, high: Column) -> Column:
+            """Characters from ``low`` to before ``high``, taken from the chunks they lie in."""
+            def part(i: Column) -> Column:
+                first = F.greatest(low - i * _CHUNK, F.lit(0))
+                return F.substr(F.get(chunks, i), first + 1, F.least(high - i * _CHUNK, F.lit(_CHUNK)) - first)
+
+            inside = F.sequence(F.floor(low / _CHUNK).cast("int"), F.floor((high - 1) / _CHUNK).cast("int"))
+            return F.when(high > low, F.array_join(F.transform(inside, part), "")).otherwise("")
+
+        def step(at: Column, x: Column) -> tuple[Column, Column]:
+            fresh = F.when(x["start"] >= at, F.array(between(at, x["start"]), F.lit(REDACTED))).otherwise(none)
+            return F.greatest(at, x["end"]), fresh
+
+        end = F.struct(F.length("text").alias("start"), F.length("text").alias("end"))
+        ends = F.transform("secret_spans", lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end")))
+        pieces = _gathered(F.concat(ends, F.array(end)), none, step)
+        return F.array_join(F.slice(pieces, 1, F.size(pieces) - 1), "")  # no mark after the rest of the text
+
+    none = F.expr("cast(array() as array<string>)")
+    chunks = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{_CHUNK}}}"), F.lit(0))
+    clean = F.get(F.transform(F.array(chunks), cleaned), F.lit(0))  # the chunks are made once for each text
     return (find_secrets(docs, rules, id_col)
             .withColumn("text", F.when(F.size("secret_spans") > 0, clean).otherwise(F.col("text")))
             .drop("secret_spans"))

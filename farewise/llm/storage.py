@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from farewise.session import new_work_dir
 
 #: Bytes of column data that Spark hands a Python worker at once.
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 2 << 20
 
 
 def materialise(df: DataFrame, purpose: str) -> DataFrame:

@@ -61,8 +61,9 @@ def with_rule(urls: DataFrame, rules: DataFrame) -> DataFrame:
     Rules are looked up once per distinct host, so a busy host costs no more than others.
     """
     labels = F.split("host", r"\.")
-    suffixes = F.transform(F.sequence(F.lit(1), F.size(labels)),
-                           lambda i: F.array_join(F.slice(labels, i, F.size(labels)), "."))
+    longest = rules.agg(F.max(F.size(F.split("host", r"\.")))).first()[0] or 1  # longer endings fit no rule
+    suffixes = F.transform(F.sequence(F.lit(1), F.least(F.size(labels), F.lit(longest))),
+                           lambda i: F.array_join(F.slice(labels, -i, i), "."))
     listed = rules.select(F.col("host").alias("suffix"), F.col("path").alias("start"), "verdict")
     by_host = (urls.select("host").distinct().select("host", F.explode(suffixes).alias("suffix"))
                .join(listed, "suffix")
