@@ -124,3 +124,23 @@ def fare_alerts(searches: DataFrame, offers: DataFrame, block_rows: int = BLOCK_
     return searches.select("search_id").join(totals, "search_id", "left").select(
         "search_id", F.coalesce("matches", F.lit(0)).alias("matches"), F.coalesce("new_matches", F.lit(0)).alias("new_matches"),
         F.col("best.offer_id").alias("offer_id"), (F.col("best.cents").cast("decimal(20,0)") / 100).cast("decimal(10,2)").alias("price"))
+
+
+def search_suggestions(searches: DataFrame, offers: DataFrame) -> DataFrame:
+    """For searches without any match: each condition that, left out alone, finds offers, with count and cheapest.
+
+    Every such search is asked again once for each condition it sets, all of them together.
+    """
+    spark = searches.sparkSession
+    path = new_work_dir(spark, "relaxed-searches")
+    columns = [*CONDITIONS, "price_max"]
+    unmatched = fare_alerts(searches, offers).where("matches = 0").select("search_id")
+    is_set = {c: F.col(c).isNotNull() & (F.col(c) != "" if c in (*_TEXTS, "trip_type") else F.lit(True)) for c in columns}
+    dropped = F.explode(F.array_compact(F.array(*(F.when(is_set[c], F.lit(c)) for c in columns))))
+    (searches.join(unmatched, "search_id", "left_semi").withColumn("dropped", dropped)
+     .select(F.col("search_id").alias("asked_by"), "dropped", "origin", F.lit(None).cast("timestamp").alias("notified_at"),
+             *(F.when(F.col("dropped") != c, F.col(c)).alias(c) for c in columns), F.monotonically_increasing_id().alias("search_id"))
+     .write.parquet(path))  # stored, so that the new numbers stay the same
+    relaxed = spark.read.parquet(path)
+    return (fare_alerts(relaxed, offers).where("matches > 0").join(relaxed.select("search_id", "asked_by", "dropped"), "search_id")
+            .select(F.col("asked_by").alias("search_id"), "dropped", "matches", "offer_id", "price"))

@@ -125,7 +125,7 @@ def classify_records(records: DataFrame) -> DataFrame:
                F.date_format(landed, "HH:mm:ss"))
         .otherwise(F.col("collected_time")).alias("collected_time"),
         "source",
-        F.coalesce((price_dbl > 0) & (price_dbl <= numbers.MAX_PRICE), F.lit(False))
+        F.coalesce((price_dbl > 0) & (price_dec <= numbers.MAX_PRICE), F.lit(False))
         .alias("_price_ok"),
         (F.col("destination").isNotNull() & (F.col("destination") != "")).alias("_dest_ok"),
         *extra,

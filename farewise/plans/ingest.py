@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farewise.operators import responses, runs
+from farewise.operators import fields, responses, runs
 from farewise.session import new_work_dir
 from farewise.sources import store
 from farewise.sources.tables import (destination_catalog, quote_responses, run_log,
@@ -63,3 +63,9 @@ def response_offer_counts_query(spark: SparkSession, folder: str) -> DataFrame:
     """Per landed response: parsed or not, results listed, results priced."""
     return responses.response_offer_counts(search_responses(spark, folder),
                                            quote_responses(spark, folder))
+
+
+def response_fields_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Every field of the landed responses, with types, counts and first and last sighting."""
+    return (fields.response_fields(search_responses(spark, folder), "search")
+            .unionByName(fields.response_fields(quote_responses(spark, folder), "quote")))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farewise.functions import dates, numbers
-from farewise.operators import cleaning, history, rollup, upsert
+from farewise.operators import booking, cleaning, history, rollup, upsert
 from farewise.session import new_work_dir
 from farewise.sources import store, versions
 from farewise.sources.tables import offer_records, stored_offers
@@ -82,7 +82,7 @@ classified0 as (
          case when collected_time is null or collected_time = ''
               then strftime(landed_at, '%H:%M:%S') else collected_time end as collected_time,
          source,
-         coalesce({_dbl('price')} > 0 and {_dbl('price')} <= 50000, false) as price_ok,
+         coalesce({_dbl('price')} > 0 and {_dec('price')} <= 50000, false) as price_ok,
          (destination is not null and destination <> '') as dest_ok
   from offer_records),
 classified1 as (
@@ -329,3 +329,27 @@ def lowest_fare_history_query(spark: SparkSession, folder: str) -> DataFrame:
 def fare_forecast_query(spark: SparkSession, folder: str) -> DataFrame:
     """Expected prices of the newest observations, for buy-or-wait advice."""
     return history.fare_forecast(cleaning.accepted_offers(offer_records(spark, folder)))
+
+
+def booking_curve_query(spark: SparkSession, folder: str) -> DataFrame:
+    """How fares move as departure comes closer, per origin and trip type."""
+    return booking.booking_curve(cleaning.accepted_offers(offer_records(spark, folder)))
+
+
+UNUSUAL_FARES_SQL = f"""
+with accepted as ({CLEAN_OFFER_RECORDS_SQL}),
+usual as (
+  select r.record_id, quantile_cont(cast(p.price * 100 as double), 0.5) / 100 as usual, count(*) as seen
+  from accepted r join accepted p on p.origin = r.origin and p.destination = r.destination and p.trip_type = r.trip_type
+   and p.collected_date between r.collected_date - {booking.USUAL_DAYS} and r.collected_date - 1
+  group by r.record_id)
+select record_id, origin, destination, trip_type, depart_date, collected_date, price, cast(usual as decimal(11,3)) as usual, seen
+from accepted join usual using (record_id)
+where price <= {booking.LOW_FACTOR} * cast(usual as decimal(11,3))
+"""
+
+
+def unusual_fares_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Fares of at most half of what their route cost in the four weeks before."""
+    return booking.unusual_fares(store.write_side_table(
+        cleaning.accepted_offers(offer_records(spark, folder)), new_work_dir(spark, "accepted")))

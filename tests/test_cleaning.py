@@ -43,6 +43,7 @@ def classify(spark, rows):
     ("0.01", True, Decimal("0.01"), 6),
     ("50000", True, Decimal("50000.00"), 31000000),
     ("50000.01", False, None, None),
+    ("50000.000000000001", False, None, None),  # equals the limit as a double
     ("0", False, None, None),
     ("-12.50", False, None, None),
     ("abc", False, None, None),
