@@ -26,6 +26,8 @@ from farewise.sources.tables import read_table
 MIN_COSINE = 0.93
 #: Grid directions, vectors in one interval, and rows below which an interval isn't halved.
 GRID, INTERVAL, LEAF = 4, 1024, 128
+#: Numbers in one interval of long vectors, and leading numbers of a vector that grid directions use.
+INTERVAL_NUMBERS, LEADING = 1 << 20, 256
 _GRID_COLUMNS = [f"p{i}" for i in range(GRID)]
 
 
@@ -34,21 +36,27 @@ def _usable(vector: Column) -> Column:
     return F.coalesce(finite & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-def _unit_rows(vectors: pa.Array, width: int = 0) -> np.ndarray:
-    """Vectors of length 1, filled up with zeros to one width."""
-    sizes = np.diff(vectors.offsets.to_numpy())
-    out = np.zeros((len(vectors), max(width, sizes.max(initial=0))))
-    out[np.arange(out.shape[1]) < sizes[:, None]] = vectors.flatten().to_numpy(zero_copy_only=False)
-    return out / np.sqrt(np.square(out).sum(axis=1, keepdims=True))
+def _unit_rows(vectors: pa.Array, width: int | None = None) -> np.ndarray:
+    """Vectors scaled to length 1: their first ``width`` numbers (default: all), filled up with zeros."""
+    offsets, flat = vectors.offsets.to_numpy(), vectors.flatten().to_numpy(zero_copy_only=False).astype(float)
+    starts, sizes = offsets[:-1] - offsets[0], np.diff(offsets)
+    power = np.frexp(np.maximum.reduceat(np.abs(flat), starts))[1]
+    flat = np.ldexp(flat, np.repeat(-power, sizes))  # exact, and no square overflows
+    length = np.sqrt(np.add.reduceat(np.square(flat), starts))
+    width = int(sizes.max()) if width is None else width
+    out = np.zeros((len(vectors), width))
+    out[np.arange(width) < sizes[:, None]] = flat[np.arange(len(flat)) - np.repeat(starts, sizes) < width]
+    return out / length[:, None]
 
 
 def leading_directions(vectors: DataFrame) -> np.ndarray:
     """Directions in which the vectors of column ``v`` vary most (columns of the result).
 
-    Every task adds up one matrix, and the tasks' rows are summed before they
-    reach the driver.
+    Only the leading numbers of long vectors take part. Any directions give
+    right links, since no projection moves two vectors apart. Every task adds up
+    one matrix, and the tasks' rows are summed before they reach the driver.
     """
-    width = vectors.agg(F.max(F.size("v"))).first()[0] or 1
+    width = min(vectors.agg(F.max(F.size("v"))).first()[0] or 1, LEADING)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros((width + 1, width))
@@ -80,7 +88,8 @@ def _on_grid(classes: DataFrame, directions: np.ndarray, reach: float) -> DataFr
     placed = classes.mapInArrow(run, schema)
     cells = [F.floor(F.col(c) / reach) for c in _GRID_COLUMNS]
     ordered = with_position(placed, [F.col("grp"), F.size("v"), *cells, F.col("id")], "position", 0)
-    return ordered.withColumn("interval", F.expr(f"position div {INTERVAL}")).drop("position")
+    return ordered.withColumn("interval", F.expr(
+        f"position div greatest(1, least({INTERVAL}, {INTERVAL_NUMBERS} div size(v)))")).drop("position")
 
 
 def _near_intervals(rows: DataFrame, reach: float) -> DataFrame:

@@ -5,9 +5,12 @@ from __future__ import annotations
 import random
 import re
 
+import numpy as np
+
 from farewise.llm import decontaminate
 from farewise.llm.decontaminate import benchmark_overlaps
 from farewise.llm.language import fit_languages, predict_language
+from farewise.llm.near_vectors import link_vectors
 from farewise.llm.secrets import BASE_RULES, REDACTED, find_secrets, remove_secrets
 from farewise.llm.url_filter import with_rule
 
@@ -64,3 +67,14 @@ def test_letters_above_the_first_plane_are_learnt(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     found = predict_language(docs, fit_languages(docs.where("doc_id < 60"))).where("doc_id >= 60").collect()
     assert len(found) == 30 and all(r["language"] == r["lang"] for r in found)
+
+
+def test_a_long_vector_among_short_ones(spark):
+    """Very long vectors and extreme numbers link by their cosine and take no more memory than they hold."""
+    long = np.random.default_rng(1).normal(size=100_000)
+    vectors = [(1, "a", long.tolist()), (2, "a", (long * 3 + 0.01).tolist()), (3, "a", long[::-1].tolist()), (4, "a", [1e200, 1e200]),
+               (5, "a", [1e-200, 1.1e-200]), (6, "a", [-1.0, 1.0]), (7, "b", [1.0, 1.0])]
+    vectors += [(100 + i, "a", [float(i == j) for j in range(64)]) for i in range(64)]
+    found = link_vectors(spark.createDataFrame(vectors, "vec_id long, label string, embedding array<double>")).collect()
+    assert {r["vec_id"]: r["component_id"] for r in found if r["n_links"]} == {1: 1, 2: 1, 4: 4, 5: 4}
+    assert len(found) == len(vectors)
