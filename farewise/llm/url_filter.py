@@ -35,20 +35,35 @@ def path_of(url: Column) -> Column:
 
 
 def page_key(url: Column) -> Column:
-    """What names the page: the address without scheme and fragment; null if it has no host."""
+    """What names the page: the address without scheme and fragment; null if it has no host. An empty path is ``/``."""
     host = host_of(url)
-    return F.when(host != "", F.concat(host, F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^#]*)", 1)))
+    rest = F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^#]*)", 1)
+    return F.when(host != "", F.concat(host, F.when(rest.startswith("/"), rest).otherwise(F.concat(F.lit("/"), rest))))
+
+
+def _without_dots(address: Column) -> Column:
+    """A path with what follows it, after the steps ``.`` and ``..`` are taken."""
+    path = F.regexp_extract(address, r"(?s)^/([^?#]*)", 1)
+    steps = F.split(path, "/")
+    taken = F.aggregate(steps, F.array().cast("array<string>"), lambda held, step: (
+        F.when(step == "..", F.slice(held, 1, F.greatest(F.size(held) - 1, F.lit(0))))
+        .when(step == ".", held).otherwise(F.concat(held, F.array(step)))))
+    folder = F.when(path.rlike(r"(^|/)\.\.?$"), F.array(F.lit(""))).otherwise(F.array().cast("array<string>"))
+    plain = F.concat(F.lit("/"), F.array_join(F.concat(taken, folder), "/"), F.regexp_extract(address, r"(?s)^[^?#]*(.*)", 1))
+    return F.when(address.rlike(r"^[^?#]*/\.\.?(/|[?#]|$)"), plain).otherwise(address)
 
 
 def link_targets(url: Column, html: Column) -> Column:
     """Full addresses that the page redirects to or calls canonical."""
     def absolute(tag: Column) -> Column:
         to = F.replace(F.regexp_extract(tag, _TARGET, 1), F.lit("&amp;"), F.lit("&"))
-        folder = F.regexp_replace(path_of(url), r"[^/]*$", "")
+        path = F.when(path_of(url) == "", "/").otherwise(path_of(url))
+        folder = F.regexp_replace(path, r"[^/]*$", "")
+        here = F.when(to.startswith("/"), to).when(to.startswith("?"), F.concat(path, to)).otherwise(F.concat(folder, to))
         return (F.when(to.rlike("^[A-Za-z][A-Za-z0-9+.-]*://"), to)
                 .when(to.startswith("//"), F.concat(F.lit("http:"), to))
-                .when(to.startswith("/"), F.concat(F.lit("http://"), host_of(url), to))
-                .when(to != "", F.concat(F.lit("http://"), host_of(url), F.when(folder == "", "/").otherwise(folder), to)))
+                .when(to.startswith("#"), url)
+                .when(to != "", F.concat(F.lit("http://"), host_of(url), _without_dots(here))))
 
     tags = F.filter(F.regexp_extract_all(html, F.lit(_TAG), F.lit(0)), lambda tag: tag.rlike(_POINTS))
     return F.array_compact(F.transform(tags, absolute))

@@ -5,8 +5,11 @@ from __future__ import annotations
 import base64
 import hashlib
 from datetime import UTC, datetime
+from urllib.parse import urldefrag, urljoin
 
-from farewise.llm.url_filter import SITE_RULES, judge_pages
+from pyspark.sql import functions as F
+
+from farewise.llm.url_filter import SITE_RULES, judge_pages, link_targets, page_key
 from farewise.llm.warc import read_archives, write_archives
 from farewise.session import new_work_dir
 
@@ -65,3 +68,13 @@ def test_aliases_share_verdicts(spark):
         (13, "d.org", "/e/f", None, "allow")}
     assert judge_pages(pages.limit(0), rules).count() == 0
     assert {r["verdict"] for r in judge_pages(pages, rules.limit(0)).collect()} == {"allow"}
+
+
+def test_links_resolve_by_the_standard_rules(spark):
+    pages = ["http://a.org", "http://a.org/", "http://a.org/b/c/d?q=1", "http://a.org/b/c/"]
+    links = ["x", "../x", "./x", "..", ".", "../../../../x?y=../z", "?q=2", "#top", "/", "/e/./f/../g", "//b.org/h", "http://b.org", "x/..", "a..b", "/e//f"]
+    rows = spark.createDataFrame([(p, t, canonical(t), urldefrag(urljoin(p, t)).url) for p in pages for t in links],
+                                 "url string, link string, html string, wanted string")
+    found = rows.select("url", "link", page_key(link_targets(F.col("url"), F.col("html"))[0]).alias("found"),
+                        page_key(F.col("wanted")).alias("wanted")).collect()
+    assert [tuple(r) for r in found if r["found"] != r["wanted"]] == []
