@@ -8,6 +8,7 @@ import os
 
 import duckdb
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from farewise.operators import alerts
@@ -54,3 +55,15 @@ def test_counting_newer_offers_in_a_prefix():
         updated = draw.integers(0, 20, size)
         ends, since = draw.integers(0, size + 1, 50), draw.integers(-2, 22, 50)
         assert alerts._newer(updated, ends, since).tolist() == [int((updated[:e] > s).sum()) for e, s in zip(ends, since, strict=True)]
+
+
+def test_many_groups_are_answered_together():
+    draw = np.random.default_rng(4)
+    offers = {"k1": draw.integers(0, 6, 300), "k2": draw.integers(0, 2, 300), "id": np.arange(300), "cents": draw.integers(0, 40, 300), "updated": draw.integers(0, 30, 300)}
+    searches = {"k1": draw.integers(0, 7, 80), "k2": draw.integers(0, 2, 80), "search_id": np.arange(80), "most": draw.integers(-1, 42, 80), "since": draw.integers(-2, 32, 80)}
+    wanted = []
+    for k1, k2, number, most, since in zip(*searches.values(), strict=True):
+        found = (offers["k1"] == k1) & (offers["k2"] == k2) & (offers["cents"] <= most)
+        new = sorted(zip(offers["cents"][found & (offers["updated"] > since)].tolist(), offers["id"][found & (offers["updated"] > since)].tolist(), strict=True))
+        wanted.append((int(number), int(found.sum()), len(new), *(new[0] if new else (None, None))))
+    assert [tuple(row.values()) for row in alerts._answer(pa.table(offers), pa.table(searches)).to_pylist()] == wanted
