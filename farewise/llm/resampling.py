@@ -126,7 +126,7 @@ def _digits(rows: DataFrame, keys: list[Column]) -> list[Column]:
         for p in range(passes):
             width = -(-bits // passes)
             digits.append(F.shiftright(half - low, p * width).bitwiseAND((1 << width) - 1))
-    return digits
+    return digits or [F.lit(0)]  # equal rows take one pass too, which closes the gaps between their places
 
 
 def radix_ranks(rows: DataFrame, keys: list[Column], name: str = "rank") -> DataFrame:

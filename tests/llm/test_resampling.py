@@ -79,3 +79,8 @@ def test_radix_sort_numbers_rows_in_order(spark, monkeypatch):
     ranked = {r["rank"]: (r["a"], r["b"]) for r in radix_ranks(table, [F.col("a"), F.col("b")]).collect()}
     assert [ranked[i] for i in range(1, 301)] == sorted((a, b) for a, b, _ in rows)
     assert radix_ranks(table.limit(0), [F.col("a")]).count() == 0
+
+
+def test_rank_of_a_single_row_in_a_late_partition(spark):
+    rows = spark.range(0, 8, numPartitions=8).where("id = 7")
+    assert [row["rank"] for row in radix_ranks(rows, [F.col("id")]).collect()] == [1]
