@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 from decimal import Decimal
 
 import pytest
@@ -116,3 +117,10 @@ def test_copies_count_once_in_funnel(spark):
     assert f.landed == f.bad_price + f.no_destination + f.rejected + f.accepted
     assert cleaning.accepted_offers(df).count() == 1
     assert [r.reason for r in cleaning.rejected_records(df).collect()] == ["origin_null"]
+
+
+def test_checks_compile_to_methods_the_jvm_optimises(spark, capsys):
+    """HotSpot never compiles a method above 8000 bytes of bytecode, so one such method runs interpreted."""
+    cleaning.classify_records(spark.createDataFrame([record(1)], SCHEMA)).explain("codegen")
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+    assert max(sizes, default=0) <= 8000
